@@ -36,14 +36,17 @@ def consume_in_order(
     """What is left of each line after the group's ``budget`` is used up in order.
 
     ``budget`` has (by..., budget); a missing group has budget 0.  Output:
-    ``lines`` with ``residual`` = min(qty, running qty - budget) where positive.
+    ``lines`` with ``residual`` = min(qty, running qty - budget), kept where
+    positive.
     """
     ranked = running(lines, list(by), order, [Running("_hi", "sum", qty)])
     cond = [ranked[c].eqNullSafe(budget[c]) for c in by]
     joined = ranked.join(budget, cond, "left").select(ranked["*"], F.coalesce(budget["budget"], F.lit(0)).alias("_budget"))
     residual = F.least(F.col(qty), F.col("_hi") - F.col("_budget"))
-    return joined.filter(F.col("_hi") > F.col("_budget")).withColumn("residual", residual.cast("bigint")).drop(
-        "_hi", "_budget"
+    return (
+        joined.withColumn("residual", residual.cast("bigint"))
+        .filter(F.col("residual") > 0)
+        .drop("_hi", "_budget")
     )
 
 

@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerfline.functions.cutoff import batch_cutoff, parse_as_of
+from kerfline.functions.keys import key_form, nest_name, qty_or_zero
 from kerfline.operators import burns as burn_ops
+from kerfline.operators import conf_lines as cl
+from kerfline.operators import demand as demand_ops
 from kerfline.operators import orders as order_ops
+from kerfline.operators.allocation import allocate_fifo, consume_in_order
+from kerfline.operators.scan import pair_overlaps
+from kerfline.plans.burns import DEFAULT_AS_OF
+from kerfline.plans.programs import split_in_process
+from kerfline.plans.templates import match_name_variants
 from kerfline.sources import tables
 
 
@@ -33,3 +44,269 @@ def confirmation_gap(work_orders: DataFrame, burn_archive: DataFrame) -> DataFra
 def run_confirmation_gap(spark: SparkSession, folder: str) -> DataFrame:
     wo = tables.work_orders(tables.read_table(spark, folder, tables.ORDER_EXPORT))
     return confirmation_gap(wo, tables.read_table(spark, folder, tables.BURN_ARCHIVE))
+
+
+# ------------------------------------------------------------ open-order catch-up
+
+
+def open_rows(work_orders: DataFrame) -> DataFrame:
+    """Open order rows with a positive quantity: (row_no, part, wbs, plant, qty)."""
+    return work_orders.filter(F.col("is_open") & (F.col("qty") > 0)).select("row_no", "part", "wbs", "plant", "qty")
+
+
+def open_row_order() -> list:
+    """Order in which open rows absorb a need: (wbs, qty, plant, row_no), nulls first."""
+    return [F.col("wbs"), F.col("qty"), F.col("plant"), F.col("row_no")]
+
+
+def allocate_open_orders(work_orders: DataFrame, burn_archive: DataFrame) -> DataFrame:
+    """Spread each part's confirmation gap over its open orders, first come first served.
+
+    The gap is burned (exact nest name, production work orders) minus
+    confirmed, for every part of the export.  Open rows are taken by (wbs,
+    qty, plant, row_no); each takes min(qty, gap left).
+    """
+    totals = order_ops.order_totals(work_orders)
+    burned = burn_ops.burned_qty(totals.select("part"), burn_archive)
+    need = (
+        totals.join(burned, "part", "inner")
+        .select("part", (F.col("burned") - F.col("confirmed")).alias("need"))
+        .filter(F.col("need") > 0)
+    )
+    return allocate_fifo(open_rows(work_orders), need, "part", open_row_order()).select(
+        "row_no", "part", "wbs", "plant", "qty"
+    )
+
+
+def run_allocate_open_orders(spark: SparkSession, folder: str) -> DataFrame:
+    wo = tables.work_orders(tables.read_table(spark, folder, tables.ORDER_EXPORT))
+    return allocate_open_orders(wo, tables.read_table(spark, folder, tables.BURN_ARCHIVE))
+
+
+def catch_up_confirmations(
+    work_orders: DataFrame, burn_archive: DataFrame, conf_files: DataFrame, as_of: dt.datetime
+) -> tuple[DataFrame, DataFrame]:
+    """Confirmation lines for open orders of parts burned beyond their confirmed quantity.
+
+    Burns count before the last upstream batch (see
+    :func:`kerfline.functions.cutoff.batch_cutoff`), matched by the name-variant
+    LIKE rule, leaving out extras only.  The need of a part with an open order
+    is spread over its open rows; each piece copies the part's template (its
+    last exactly-named line in scan order) with part, WBS, qty, plant and a
+    rescaled area.  Returns (part, wbs, qty, plant, area, line) and a side
+    table of parts without a usable template with their burn times.
+    """
+    cutoff = batch_cutoff(as_of)
+    totals = order_ops.order_totals(work_orders)
+    with_open = work_orders.filter(F.col("is_open")).select("part").distinct()
+    burned = burn_ops.burned_qty_fuzzy(with_open, burn_archive, cutoff)
+    need = (
+        burned.join(totals, "part", "inner")
+        .select("part", (F.col("burned") - F.col("confirmed")).alias("need"))
+        .filter(F.col("need") > 0)
+    )
+    pieces = allocate_fifo(open_rows(work_orders), need, "part", open_row_order())
+    lines = cl.prepared_lines(conf_files)
+    templates = cl.templates_for(pieces.select("part").distinct(), lines)
+    joined = pieces.join(templates.select("part", "fields"), "part", "left")
+    good = joined.filter(cl.usable_template())
+    out = cl.rescale(good).select("part", "wbs", "qty", "plant", "area", "line")
+    lacking = joined.filter(~cl.usable_template()).select("part").distinct()
+    missing = _with_burn_times(lacking, burn_archive)
+    return out, missing
+
+
+def _with_burn_times(parts: DataFrame, burn_archive: DataFrame) -> DataFrame:
+    """Parts with the sorted arc_ts of their burned rows under the exact nest name."""
+    keyed = parts.withColumn("_nest", nest_name("part"))
+    times = (
+        burn_archive.filter(F.col("trans_type") == F.lit(tables.BURNED))
+        .select("arc_id", key_form("part_name").alias("part_name"), "arc_ts")
+        .join(keyed.select(F.col("_nest").alias("part_name")), "part_name", "left_semi")
+        .dropDuplicates(["arc_id"])
+        .groupBy("part_name")
+        .agg(F.sort_array(F.collect_list("arc_ts")).alias("burn_times"))
+    )
+    j = keyed.join(times, keyed["_nest"] == times["part_name"], "left")
+    return j.select("part", F.coalesce("burn_times", F.array().cast("array<timestamp_ntz>")).alias("burn_times"))
+
+
+def run_catch_up_confirmations(spark: SparkSession, folder: str, as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    wo = tables.work_orders(tables.read_table(spark, folder, tables.ORDER_EXPORT))
+    lines, _missing = catch_up_confirmations(
+        wo,
+        tables.read_table(spark, folder, tables.BURN_ARCHIVE),
+        tables.read_table(spark, folder, tables.CONF_FILES),
+        parse_as_of(as_of),
+    )
+    return lines
+
+
+# --------------------------------------------------------- failed confirmations
+
+
+def sent_lines(conf_files: DataFrame, parts: DataFrame) -> DataFrame:
+    """Processed lines of ``parts`` with a readable qty: (file_name, line_no, part, wbs, qty, line, fields)."""
+    lines = cl.prepared_lines(conf_files, (cl.PROCESSED,))
+    readable = F.coalesce(
+        (F.size("fields") >= 5) & cl.field(cl.F_QTY).rlike(cl.INTEGER_TEXT), F.lit(False)
+    )
+    return (
+        lines.filter(readable)
+        .join(parts.select(F.col("part").alias("name")).distinct(), "name", "left_semi")
+        .select(
+            "file_name",
+            "line_no",
+            F.col("name").alias("part"),
+            cl.field(cl.F_WBS).alias("wbs"),
+            F.expr(f"try_cast(fields[{cl.F_QTY}] AS BIGINT)").alias("qty"),
+            "line",
+            "fields",
+        )
+        .filter(F.col("qty").isNotNull())
+    )
+
+
+def unposted_residuals(work_orders: DataFrame, conf_files: DataFrame) -> DataFrame:
+    """What is left of each sent line after the posted (confirmed) quantity is used up.
+
+    Per (part, WBS), processed lines in (file_name, line_no) order consume the
+    confirmed quantity; each line's residual is the part of it beyond that.
+    Only parts with a confirmed order are examined.
+    """
+    confirmed = (
+        work_orders.filter(F.col("is_confirmed"))
+        .groupBy("part", "wbs")
+        .agg(F.sum(qty_or_zero("qty")).alias("budget"))
+    )
+    parts = work_orders.filter(F.col("is_confirmed")).select("part").distinct()
+    lines = sent_lines(conf_files, parts)
+    return consume_in_order(lines, confirmed, ["part", "wbs"], [F.col("file_name"), F.col("line_no")])
+
+
+def run_unposted_residuals(spark: SparkSession, folder: str) -> DataFrame:
+    wo = tables.work_orders(tables.read_table(spark, folder, tables.ORDER_EXPORT))
+    res = unposted_residuals(wo, tables.read_table(spark, folder, tables.CONF_FILES))
+    return res.select("file_name", "line_no", "part", "wbs", "residual")
+
+
+def open_buckets(work_orders: DataFrame) -> DataFrame:
+    """Open quantity per (part, WBS) where positive, with the bucket's first row: (part, wbs, qty, first_row_no)."""
+    return (
+        work_orders.filter(F.col("is_open"))
+        .groupBy("part", "wbs")
+        .agg(F.sum(qty_or_zero("qty")).alias("qty"), F.min("row_no").alias("first_row_no"))
+        .filter(F.col("qty") > 0)
+    )
+
+
+def reallocate_residuals(work_orders: DataFrame, conf_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cover residuals from the part's open WBS buckets, the most recently opened bucket first.
+
+    Returns the pieces (file_name, line_no, part, wbs, alloc_wbs, qty, line,
+    fields) and the parts whose residuals exceed their open buckets, with the
+    uncovered quantity.
+    """
+    residuals = unposted_residuals(work_orders, conf_files).filter(F.col("residual") > 0)
+    buckets = open_buckets(work_orders)
+    pairs = pair_overlaps(
+        residuals,
+        buckets,
+        ["part"],
+        [F.col("file_name"), F.col("line_no")],
+        [F.col("first_row_no").desc()],
+        demand_qty="residual",
+        supply_qty="qty",
+    )
+    pieces = pairs.select(
+        F.col("d_file_name").alias("file_name"),
+        F.col("d_line_no").alias("line_no"),
+        F.col("d_part").alias("part"),
+        F.col("d_wbs").alias("wbs"),
+        F.col("s_wbs").alias("alloc_wbs"),
+        F.col("qty").cast("bigint").alias("qty"),
+        F.col("d_line").alias("line"),
+        F.col("d_fields").alias("fields"),
+    )
+    owed = residuals.groupBy("part").agg(F.sum("residual").alias("_owed"))
+    supply = buckets.groupBy("part").agg(F.sum("qty").alias("_open"))
+    uncovered = (
+        owed.join(supply, "part", "left")
+        .select("part", (F.col("_owed") - F.coalesce(F.col("_open"), F.lit(0))).cast("bigint").alias("uncovered"))
+        .filter(F.col("uncovered") > 0)
+    )
+    return pieces, uncovered
+
+
+def run_reallocate_residuals(spark: SparkSession, folder: str) -> DataFrame:
+    wo = tables.work_orders(tables.read_table(spark, folder, tables.ORDER_EXPORT))
+    pieces, _uncovered = reallocate_residuals(wo, tables.read_table(spark, folder, tables.CONF_FILES))
+    return pieces.select("file_name", "line_no", "part", "alloc_wbs", "qty")
+
+
+def failed_confirmations(work_orders: DataFrame, conf_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines sent but never posted, re-aimed at open WBS buckets.
+
+    Each piece is the original line with only its qty field replaced; the WBS
+    field and the area stay, and ``alloc_wbs`` names the bucket to post to.
+    Returns (part, wbs, qty, alloc_wbs, line) and the uncovered parts.
+    """
+    pieces, uncovered = reallocate_residuals(work_orders, conf_files)
+    relined = pieces.withColumn(
+        "line",
+        F.array_join(
+            F.transform("fields", lambda x, i: F.when(i == cl.F_QTY, F.col("qty").cast("string")).otherwise(x)), "\t"
+        ),
+    )
+    return relined.select("part", "wbs", "qty", "alloc_wbs", "line"), uncovered
+
+
+def run_failed_confirmations(spark: SparkSession, folder: str) -> DataFrame:
+    wo = tables.work_orders(tables.read_table(spark, folder, tables.ORDER_EXPORT))
+    lines, _uncovered = failed_confirmations(wo, tables.read_table(spark, folder, tables.CONF_FILES))
+    return lines
+
+
+# -------------------------------------------------------- rebuilt confirmations
+
+
+def rebuild_confirmations(
+    demand: DataFrame, in_process: DataFrame, nest_programs: DataFrame, conf_files: DataFrame, burn_archive: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """One rebuilt confirmation line per (part, WBS) of demand no longer on a nesting program.
+
+    Demand still on an existing program is left out; rows with a zero or
+    missing quantity are dropped; each part's template is the last processed
+    or deleted line naming it under any variant; subtotals per (part, WBS)
+    take the plant of the part's last row; the line's location follows the
+    site's rules on the template's plant; qty and area are rescaled.
+    Returns (part, wbs, qty, plant, area, loc, line) and a side table of
+    demanded parts without a template, with their burn times.
+    """
+    free, _blocked = split_in_process(demand, in_process, nest_programs)
+    kept = free.filter(F.col("qty").isNotNull() & (F.col("qty") != 0))
+    subtotals = demand_ops.demand_subtotals(kept)
+    lines = cl.prepared_lines(conf_files, (cl.PROCESSED, cl.DELETED))
+    templates = match_name_variants(subtotals.select("part").distinct(), lines)
+    t = templates.select("part", "fields")
+    joined = subtotals.join(t, "part", "left")
+    good = joined.filter(cl.usable_template())
+    loc = cl.remapped_location(cl.field(cl.F_LOC), cl.field(cl.F_PLANT), cl.field(cl.F_MATERIAL))
+    out = cl.rescale(good.withColumn("_new_loc", loc), loc=F.col("_new_loc")).select(
+        "part", "wbs", "qty", "plant", "area", F.col("_new_loc").alias("loc"), "line"
+    )
+    lacking = joined.filter(F.col("fields").isNull()).select("part").distinct()
+    return out, _with_burn_times(lacking, burn_archive)
+
+
+def run_rebuild_confirmations(spark: SparkSession, folder: str) -> DataFrame:
+    raw = tables.read_table(spark, folder, tables.DEMAND_EXPORT)
+    demand = tables.demand_rows(raw)
+    lines, _missing = rebuild_confirmations(
+        demand,
+        tables.read_table(spark, folder, tables.IN_PROCESS),
+        tables.read_table(spark, folder, tables.NEST_PROGRAMS),
+        tables.read_table(spark, folder, tables.CONF_FILES),
+        tables.read_table(spark, folder, tables.BURN_ARCHIVE),
+    )
+    return lines
