@@ -8,10 +8,12 @@ group is cut into contiguous, order-respecting blocks by a range exchange on
 totals (one row per block, so at most the number of blocks per group) are
 combined by a small window into a carry that is joined back.
 
-The block number is the range partition a row lands in.  It is written to the
-shared checkpoint folder before use, so that both branches (local values and
-block totals) see the same assignment even when upstream data arrives in a
-different order on a retry.
+The block number is the range partition a row lands in.  The blocked rows are
+checkpointed to the shared checkpoint folder before use, so both branches
+(local values and block totals) read the same assignment even when upstream
+data arrives in a different order on a retry, and the lineage is cut.  The
+blocked rows are persisted while the checkpoint is written, so the checkpoint
+does not recompute them.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pyspark import StorageLevel
+
 from kerfline.session import checkpoint_root
 
 BLOCK = "_blk"
@@ -54,7 +58,11 @@ def with_blocks(df: DataFrame, by: Sequence[str], order: Sequence[Column], block
     n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(spark)
     ranged = df.repartitionByRange(n, *[F.col(b) for b in by], *order).withColumn(BLOCK, F.spark_partition_id())
-    return ranged.checkpoint(eager=True)
+    ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return ranged.checkpoint(eager=True)
+    finally:
+        ranged.unpersist()
 
 
 def running(

@@ -34,7 +34,7 @@ LATENESS = "22 days"
 REPEAT_DELAY = "1 day"
 
 
-def archive_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+def archive_stream(spark: SparkSession, landing: str, files_per_trigger: int = 64) -> DataFrame:
     """The landing folder as a stream, oldest files first."""
     return (
         spark.readStream.schema(ARCHIVE_SCHEMA)

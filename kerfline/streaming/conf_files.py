@@ -26,7 +26,7 @@ def parse_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def start_conf_files(
-    spark: SparkSession, landing: str, table: str, quarantine: str, checkpoint: str, files_per_trigger: int = 1, available_now: bool = True
+    spark: SparkSession, landing: str, table: str, quarantine: str, checkpoint: str, files_per_trigger: int = 64, available_now: bool = True
 ) -> StreamingQuery:
     stream = spark.readStream.schema(CONF_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
 
