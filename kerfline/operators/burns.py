@@ -181,3 +181,34 @@ def burned_qty_fuzzy(
     return parts.select("part").join(matched, "part", "left").select(
         "part", F.coalesce(F.col("burned"), F.lit(0)).cast("bigint").alias("burned")
     )
+
+
+# ---------------------------------------------------------------- burn times
+
+
+def burn_times(parts: DataFrame, burn_archive: DataFrame) -> DataFrame:
+    """One row per burned archive row under each part's nest name: (part, arc_ts).
+
+    Every burn counts, whatever its work order.  A part without burns gets one
+    row with a null ``arc_ts``.  The rows stay flat, so a hot part spreads
+    over many tasks; the archive side is the streamed side of an inner join
+    (Spark may split its skewed partitions), and the parts without burns are
+    found against the distinct burned names.
+    """
+    keyed = parts.select("part", nest_name("part").alias("_nest"))
+    burned = counted_burns(burn_archive, excluded_wo=())
+    matched = burned.join(keyed, burned["part_name"] == keyed["_nest"], "inner").select("part", "arc_ts")
+    names = burned.select(F.col("part_name").alias("_nest")).distinct()
+    unburned = keyed.join(names, "_nest", "left_anti").select("part", F.lit(None).cast("timestamp_ntz").alias("arc_ts"))
+    return matched.unionByName(unburned)
+
+
+def burn_time_lists(times: DataFrame) -> DataFrame:
+    """(part, burn_times): the ascending burn times of each part, empty when it has none.
+
+    This gathers all burns of a part into one row; use it only where a list
+    per part is the required shape, and prefer the flat rows otherwise.
+    """
+    return times.groupBy("part").agg(
+        F.sort_array(F.collect_list("arc_ts")).cast("array<timestamp_ntz>").alias("burn_times")
+    )

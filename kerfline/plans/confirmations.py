@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerfline.functions.cutoff import batch_cutoff, parse_as_of
-from kerfline.functions.keys import key_form, nest_name, qty_or_zero
+from kerfline.functions.keys import qty_or_zero
 from kerfline.operators import burns as burn_ops
 from kerfline.operators import conf_lines as cl
 from kerfline.operators import demand as demand_ops
@@ -18,7 +18,7 @@ from kerfline.operators.scan import pair_overlaps
 from kerfline.plans.burns import DEFAULT_AS_OF
 from kerfline.plans.programs import split_in_process
 from kerfline.plans.templates import match_name_variants
-from kerfline.sources import tables
+from kerfline.sources import sinks, tables
 
 
 def confirmation_gap(work_orders: DataFrame, burn_archive: DataFrame) -> DataFrame:
@@ -46,6 +46,11 @@ def run_confirmation_gap(spark: SparkSession, folder: str) -> DataFrame:
     return confirmation_gap(wo, tables.read_table(spark, folder, tables.BURN_ARCHIVE))
 
 
+def write_gap_report(spark: SparkSession, folder: str, target: str) -> str:
+    """Write the confirmation gap as the ``Part,Qty`` CSV report, in part order."""
+    return sinks.write_report(run_confirmation_gap(spark, folder), target, header=("Part", "Qty"), order=[F.col("part")])
+
+
 # ------------------------------------------------------------ open-order catch-up
 
 
@@ -94,7 +99,8 @@ def catch_up_confirmations(
     is spread over its open rows; each piece copies the part's template (its
     last exactly-named line in scan order) with part, WBS, qty, plant and a
     rescaled area.  Returns (part, wbs, qty, plant, area, line) and a side
-    table of parts without a usable template with their burn times.
+    table of parts without a usable template with their burn times, one
+    (part, arc_ts) row per burn (null arc_ts for a part never burned).
     """
     cutoff = batch_cutoff(as_of)
     totals = order_ops.order_totals(work_orders)
@@ -117,18 +123,8 @@ def catch_up_confirmations(
 
 
 def _with_burn_times(parts: DataFrame, burn_archive: DataFrame) -> DataFrame:
-    """Parts with the sorted arc_ts of their burned rows under the exact nest name."""
-    keyed = parts.withColumn("_nest", nest_name("part"))
-    times = (
-        burn_archive.filter(F.col("trans_type") == F.lit(tables.BURNED))
-        .select("arc_id", key_form("part_name").alias("part_name"), "arc_ts")
-        .join(keyed.select(F.col("_nest").alias("part_name")), "part_name", "left_semi")
-        .dropDuplicates(["arc_id"])
-        .groupBy("part_name")
-        .agg(F.sort_array(F.collect_list("arc_ts")).alias("burn_times"))
-    )
-    j = keyed.join(times, keyed["_nest"] == times["part_name"], "left")
-    return j.select("part", F.coalesce("burn_times", F.array().cast("array<timestamp_ntz>")).alias("burn_times"))
+    """Flat (part, arc_ts) rows of the parts' burns under the exact nest name; null arc_ts when none."""
+    return burn_ops.burn_times(parts, burn_archive)
 
 
 def run_catch_up_confirmations(spark: SparkSession, folder: str, as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
@@ -142,6 +138,33 @@ def run_catch_up_confirmations(spark: SparkSession, folder: str, as_of: dt.datet
     return lines
 
 
+def write_catch_up_file(
+    spark: SparkSession,
+    folder: str,
+    outbox: str,
+    missing_target: str,
+    as_of: dt.datetime | str = DEFAULT_AS_OF,
+    written_at: dt.datetime | None = None,
+) -> str | None:
+    """Write the catch-up lines as one confirmation file in ``outbox`` and the parts without a template.
+
+    The file is named for ``written_at`` (now when not given); no file is
+    written when there are no lines.  The side output, (part, arc_ts) with
+    one row per burn, goes to ``missing_target`` as Parquet.  Returns the
+    file written, if any.
+    """
+    wo = tables.work_orders(tables.read_table(spark, folder, tables.ORDER_EXPORT))
+    lines, missing = catch_up_confirmations(
+        wo,
+        tables.read_table(spark, folder, tables.BURN_ARCHIVE),
+        tables.read_table(spark, folder, tables.CONF_FILES),
+        parse_as_of(as_of),
+    )
+    path = sinks.write_conf_lines(lines, outbox, written_at or dt.datetime.now())
+    sinks.write_table(missing, missing_target)
+    return path
+
+
 # --------------------------------------------------------- failed confirmations
 
 
@@ -267,6 +290,32 @@ def run_failed_confirmations(spark: SparkSession, folder: str) -> DataFrame:
     return lines
 
 
+def run_uncovered_residuals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per part, the unposted residual quantity that its open WBS buckets cannot take."""
+    wo = tables.work_orders(tables.read_table(spark, folder, tables.ORDER_EXPORT))
+    _pieces, uncovered = reallocate_residuals(wo, tables.read_table(spark, folder, tables.CONF_FILES))
+    return uncovered
+
+
+def write_failed_file(
+    spark: SparkSession,
+    folder: str,
+    outbox: str,
+    uncovered_target: str,
+    written_at: dt.datetime | None = None,
+) -> str | None:
+    """Write the re-aimed lines, sorted field by field as text, as one confirmation file in ``outbox``.
+
+    The parts whose residuals exceed their open buckets go to
+    ``uncovered_target`` as Parquet.  Returns the file written, if any.
+    """
+    wo = tables.work_orders(tables.read_table(spark, folder, tables.ORDER_EXPORT))
+    lines, uncovered = failed_confirmations(wo, tables.read_table(spark, folder, tables.CONF_FILES))
+    path = sinks.write_conf_lines(lines, outbox, written_at or dt.datetime.now(), order=[sinks.text_order("line")])
+    sinks.write_table(uncovered, uncovered_target)
+    return path
+
+
 # -------------------------------------------------------- rebuilt confirmations
 
 
@@ -281,7 +330,7 @@ def rebuild_confirmations(
     take the plant of the part's last row; the line's location follows the
     site's rules on the template's plant; qty and area are rescaled.
     Returns (part, wbs, qty, plant, area, loc, line) and a side table of
-    demanded parts without a template, with their burn times.
+    demanded parts without a template, one (part, arc_ts) row per burn.
     """
     free, _blocked = split_in_process(demand, in_process, nest_programs)
     kept = free.filter(F.col("qty").isNotNull() & (F.col("qty") != 0))

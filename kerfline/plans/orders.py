@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerfline.functions.keys import job_of, key_form, nest_name, short_name, wbs_prefix
 from kerfline.operators import orders as order_ops
 from kerfline.operators import worklists
-from kerfline.sources import tables
+from kerfline.sources import sinks, tables
 
 
 def _work_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,6 +21,12 @@ def run_ingest_order_export(spark: SparkSession, folder: str) -> DataFrame:
     return valid
 
 
+def write_work_order_table(spark: SparkSession, folder: str, target: str, quarantine: str) -> tuple[str, str]:
+    """Write the canonical work-order table and set rows without a quantity aside in ``quarantine``."""
+    valid, rejected = tables.canonical_work_orders(tables.read_table(spark, folder, tables.ORDER_EXPORT))
+    return sinks.write_table(valid, target), sinks.write_table(rejected, quarantine)
+
+
 def run_classify_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Each work-order row tagged confirmed, open or unmatched."""
     return order_ops.classify_orders(_work_orders(spark, folder))
