@@ -10,6 +10,7 @@ Spark scan of all its files, so many exports cost a few scans.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,22 @@ def header_of(spark: SparkSession, path: str) -> list[str]:
     return [c if c is not None else "" for c in (row or [])]
 
 
+def headers_of(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
+    """The header cells of many CSV exports in one scan: file URI -> cells.
+
+    Each file's first line is its earliest line in scan order; the lines are
+    reduced per file map-side, so only one row per file reaches the driver.
+    Empty files are left out.
+    """
+    if not paths:
+        return {}
+    lines = spark.read.text(list(paths)).select(
+        F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("_i"), "value"
+    )
+    first = lines.groupBy("file").agg(F.min_by("value", "_i").alias("header"))
+    return {r["file"]: next(csv.reader([r["header"]]), []) for r in first.collect()}
+
+
 def layout_of(header: Sequence[str]) -> tuple[str, tuple[int, ...]]:
     """The positional layout a header identifies; an unknown header is an error."""
     for name, checks, positions in POSITIONAL_LAYOUTS:
@@ -99,11 +116,12 @@ def route_exports(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame,
 
     Demand: (part, qty, wbs, order_no, plant); inventory: (part, qty, wbs,
     loc, plant).  Files with another first header are ignored; a field with
-    no matching column is null.  Each header shape is read by one scan.
+    no matching column is null.  The headers of all files are read in one
+    scan, and each header shape is then read by one scan of its files.
     """
     shapes: dict[tuple[str, tuple[str, ...]], list[str]] = {}
-    for path in paths:
-        header = tuple(header_of(spark, path))
+    for path, cells in sorted(headers_of(spark, paths).items()):
+        header = tuple(cells)
         if not header:
             continue
         kind = {DEMAND_FIRST_HEADER: "demand", INVENTORY_FIRST_HEADER: "inventory"}.get(header[0])
