@@ -251,14 +251,28 @@ def reallocate_residuals(work_orders: DataFrame, conf_files: DataFrame) -> tuple
         F.col("d_line").alias("line"),
         F.col("d_fields").alias("fields"),
     )
+    return pieces, _uncovered(residuals, buckets)
+
+
+def _uncovered(residuals: DataFrame, buckets: DataFrame) -> DataFrame:
+    """(part, uncovered): residual quantity beyond the part's open buckets, where positive."""
     owed = residuals.groupBy("part").agg(F.sum("residual").alias("_owed"))
     supply = buckets.groupBy("part").agg(F.sum("qty").alias("_open"))
-    uncovered = (
+    return (
         owed.join(supply, "part", "left")
         .select("part", (F.col("_owed") - F.coalesce(F.col("_open"), F.lit(0))).cast("bigint").alias("uncovered"))
         .filter(F.col("uncovered") > 0)
     )
-    return pieces, uncovered
+
+
+def uncovered_residuals(work_orders: DataFrame, conf_files: DataFrame) -> DataFrame:
+    """Per part, the unposted residual quantity that its open WBS buckets cannot take.
+
+    Only totals matter here, so the residuals are not paired with buckets:
+    what is left is the part's residuals minus its open quantity.
+    """
+    residuals = unposted_residuals(work_orders, conf_files).filter(F.col("residual") > 0)
+    return _uncovered(residuals, open_buckets(work_orders))
 
 
 def run_reallocate_residuals(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,8 +307,7 @@ def run_failed_confirmations(spark: SparkSession, folder: str) -> DataFrame:
 def run_uncovered_residuals(spark: SparkSession, folder: str) -> DataFrame:
     """Per part, the unposted residual quantity that its open WBS buckets cannot take."""
     wo = tables.work_orders(tables.read_table(spark, folder, tables.ORDER_EXPORT))
-    _pieces, uncovered = reallocate_residuals(wo, tables.read_table(spark, folder, tables.CONF_FILES))
-    return uncovered
+    return uncovered_residuals(wo, tables.read_table(spark, folder, tables.CONF_FILES))
 
 
 def write_failed_file(
