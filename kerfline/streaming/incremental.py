@@ -54,6 +54,14 @@ def load_batch(spark: SparkSession, archive: DataFrame, table: str, limit: dt.da
     batch, start = committed(spark, table)
     if start is not None and limit is not None and limit <= start:
         return batch - 1
+    _write_batch(spark, archive, table, batch, start, limit)
+    return batch
+
+
+def _write_batch(
+    spark: SparkSession, archive: DataFrame, table: str, batch: int, start: dt.datetime | None, limit: dt.datetime | None
+) -> dt.datetime | None:
+    """Write batch ``batch`` (rows after ``start``, up to ``limit``), then record it; returns the limit recorded."""
     cond = F.lit(True)
     if start is not None:
         cond = cond & (F.col("loaded_at") > F.lit(start).cast("timestamp_ntz"))
@@ -74,16 +82,21 @@ def load_batch(spark: SparkSession, archive: DataFrame, table: str, limit: dt.da
     spark.createDataFrame([(batch, upto, written)], "batch bigint, upto string, rows bigint").coalesce(1).write.mode(
         "append"
     ).json(f"{table.rstrip('/')}/{PROGRESS}")
-    return batch
+    return reached
 
 
 def load_until(spark: SparkSession, archive: DataFrame, table: str, limits: list[dt.datetime | None]) -> None:
-    """Load one batch per limit, skipping limits already committed."""
+    """Load one batch per limit, skipping limits already committed.
+
+    The progress log is read once at the start; after that this call is the
+    only writer of the table, so it carries the committed state along.
+    """
+    batch, start = committed(spark, table)
     for limit in limits:
-        _, start = committed(spark, table)
         if start is not None and limit is not None and limit <= start:
             continue
-        load_batch(spark, archive, table, limit)
+        start = _write_batch(spark, archive, table, batch, start, limit)
+        batch += 1
 
 
 def burns_table(spark: SparkSession, table: str) -> DataFrame:
