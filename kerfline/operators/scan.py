@@ -6,7 +6,10 @@ row of a part to one task, and one part may hold a third of all rows.  Here a
 group is cut into contiguous, order-respecting blocks by a range exchange on
 (group, order).  Each block computes its local running value; the per-block
 totals (one row per block, so at most the number of blocks per group) are
-combined by a small window into a carry that is joined back.
+combined by a small window into a carry that is joined back.  A running
+value over a whole table (no group key) has at most one total per block, so
+its carry is computed from those few totals and added as a literal, with no
+single-partition window and no join.
 
 The block number is the range partition a row lands in.  The blocked rows are
 checkpointed to the shared checkpoint folder before use, so both branches
@@ -79,10 +82,13 @@ def running(
     (a sum over no rows is 0, a min or max over no rows is null).  ``order``
     must be a total order within a group (end it with a unique column).
     """
-    blocked = with_blocks(df, by, order, blocks)
+    n = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocked = with_blocks(df, by, order, n)
     end = Window.currentRow if inclusive else -1
     w_local = Window.partitionBy(*by, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     local = blocked.select("*", *[a.expr().over(w_local).alias(f"_l_{a.out}") for a in aggs])
+    if not by:
+        return _with_global_carry(local, blocked, aggs, n, df.columns)
 
     totals = blocked.groupBy(*by, BLOCK).agg(*[a.expr().alias(f"_t_{a.out}") for a in aggs])
     w_prev = Window.partitionBy(*by).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
@@ -103,6 +109,47 @@ def running(
     return out
 
 
+def _prefix(kind: str, values: list) -> list:
+    """Exclusive prefix combine of ``values`` (None = no rows): element b combines values[:b]."""
+    out, acc = [], None
+    for v in values:
+        out.append(acc)
+        if v is not None:
+            if acc is None:
+                acc = v
+            elif kind == "sum":
+                acc = acc + v
+            elif kind == "min":
+                acc = min(acc, v)
+            else:
+                acc = max(acc, v)
+    return out
+
+
+def _with_global_carry(local: DataFrame, blocked: DataFrame, aggs: Sequence[Running], n: int, columns: list[str]) -> DataFrame:
+    """Running aggregates over the whole table: local values plus the carry of earlier blocks.
+
+    The table has at most ``n`` blocks, so the per-block totals are ``n``
+    rows; they are brought to the driver and the carry becomes a literal
+    array indexed by block.  No row funnels into one task and no join is
+    needed.
+    """
+    totals = blocked.groupBy(BLOCK).agg(*[a.expr().alias(f"_t_{a.out}") for a in aggs])
+    rows = totals.collect()
+    if len(rows) > n:
+        raise RuntimeError(f"{len(rows)} blocks where at most {n} were cut")
+    by_block = {r[BLOCK]: r for r in rows}
+    types = {f.name: f.dataType for f in totals.schema.fields}
+    carries = []
+    for a in aggs:
+        name = f"_t_{a.out}"
+        per_block = [by_block[b][name] if b in by_block else None for b in range(n)]
+        lits = [F.lit(v).cast(types[name]) for v in _prefix(a.kind, per_block)]
+        carry = F.element_at(F.array(*lits), F.col(BLOCK) + 1) if lits else F.lit(None)
+        carries.append(_combine(a.kind, carry, F.col(f"_l_{a.out}")).alias(a.out))
+    return local.select(*columns, *carries)
+
+
 def pair_overlaps(
     demand: DataFrame,
     supply: DataFrame,

@@ -133,3 +133,23 @@ def test_fill_from_supply(spark, demand_rows, supply_rows):
             assert sum(v for (_d, s), v in got.items() if s == row_no) <= q
         for row_no, _g, q in demand:
             assert sum(v for (d, _s), v in got.items() if d == row_no) <= q
+
+
+@SETTINGS
+@given(rows=ROWS)
+def test_running_over_whole_table(spark, rows):
+    data, df = _frame(spark, rows)
+    want, total, low = {}, 0, None
+    for row_no, _g, q in data:
+        want[row_no] = (total, low)
+        total += q
+        low = q if low is None else min(low, q)
+    for blocks in (1, 3, 7):
+        out = _with_blocks(
+            spark,
+            blocks,
+            lambda: running(
+                df, [], [F.col("row_no")], [Running("s", "sum", "qty"), Running("m", "min", "qty")], inclusive=False
+            ).collect(),
+        )
+        assert {r.row_no: (r.s, r.m) for r in out} == want, blocks
