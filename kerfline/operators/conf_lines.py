@@ -216,18 +216,20 @@ def remapped_location(
 # ---------------------------------------------------------------- name variants
 
 
-def name_variants(name: Column) -> Column:
+def name_variants(name: Column, drop_last_char: bool = True) -> Column:
     """Keys a history line offers for matching: up to four name variants.
 
     The name itself; the name cut before the first ``-`` at 0-based index 5 or
     later, and the same from index 9 (a missing ``-`` drops the last
-    character instead); and hyphen tokens 0 and 3 joined by ``-`` when the
-    name has at least four tokens.
+    character instead, so a line of ``...-X206F`` also matches ``...-X206``;
+    ``drop_last_char=False`` offers no key then); and hyphen tokens 0 and 3
+    joined by ``-`` when the name has at least four tokens.
     """
 
     def cut(start: int) -> Column:
         pos = F.locate("-", name, start + 1)
-        return F.when(pos > 0, name.substr(F.lit(1), pos - 1)).otherwise(name.substr(F.lit(1), F.length(name) - 1))
+        shorter = name.substr(F.lit(1), F.length(name) - 1) if drop_last_char else F.lit(None).cast("string")
+        return F.when(pos > 0, name.substr(F.lit(1), pos - 1)).otherwise(shorter)
 
     tokens = F.split(name, "-", -1)
     joined = F.when(F.size(tokens) >= 4, F.concat(F.get(tokens, 0), F.lit("-"), F.get(tokens, 3)))
