@@ -9,12 +9,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Streaming state (repeat detection over weeks of archive rows, per-window
+# totals) lives in RocksDB on local disk rather than on the executors' heap.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "kerfline") -> SparkSession:
     """A local session with the settings the jobs are written for.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
-    time; skew-join splitting handles hot parts in sort-merge joins.  The UI is
-    off, and timestamps are naive, so the session time zone is pinned to UTC.
+    time; skew-join splitting handles hot parts in sort-merge joins.  Streaming
+    state is kept in RocksDB.  The UI is off, and timestamps are naive, so the
+    session time zone is pinned to UTC.
     """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -28,6 +34,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.driver.memory", "16g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
