@@ -38,15 +38,7 @@ def read_conf_folders(spark: SparkSession, folders: Mapping[str, str], pattern:
     for f in frames[1:]:
         files = files.unionByName(f)
 
-    ready = F.regexp_extract("_path", r"([^/]+" + READY_SUFFIX.replace(".", r"\.") + r")(/[^/]+)?$", 1)
-    base = F.regexp_extract("_path", r"([^/]+)$", 1)
-    body = F.regexp_replace("value", "\n$", "")
-    lines = files.filter(F.col("value") != "").select(
-        "dir",
-        "_path",
-        F.when(ready != "", ready).otherwise(base).alias("file_name"),
-        F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"),
-    )
+    lines = split_files(files)
     # Lines of earlier part files of the same file (one row per physical file).
     per_part = lines.groupBy("dir", "file_name", "_path").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("dir", "file_name").orderBy("_path").rowsBetween(Window.unboundedPreceding, -1)
@@ -57,3 +49,20 @@ def read_conf_folders(spark: SparkSession, folders: Mapping[str, str], pattern:
         (F.col("_offset") + F.col("_pos") + 1).cast("int").alias("line_no"),
         "line",
     )
+
+
+def split_files(files: DataFrame) -> DataFrame:
+    """Numbered lines of whole files: (dir, _path, file_name, _pos, line) from (dir, _path, value).
+
+    ``_pos`` is the 0-based line within the physical file; ``file_name`` is the
+    ``.ready`` name, whether it is the file itself or the folder it sits in.
+    """
+    ready = F.regexp_extract("_path", r"([^/]+" + READY_SUFFIX.replace(".", r"\.") + r")(/[^/]+)?$", 1)
+    base = F.regexp_extract("_path", r"([^/]+)$", 1)
+    body = F.regexp_replace("value", "\n$", "")
+    return files.filter(F.col("value") != "").select(
+        "dir",
+        "_path",
+        F.when(ready != "", ready).otherwise(base).alias("file_name"),
+        F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"),
+    )

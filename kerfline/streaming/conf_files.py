@@ -11,9 +11,12 @@ checkpoint's offset log makes a restart neither repeat nor skip a file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerfline.operators import conf_lines as cl
+from kerfline.sources.conf_folders import split_files
+from kerfline.sources.sinks import READY_SUFFIX
 from kerfline.streaming.changelog import BATCH
 
 CONF_SCHEMA = "dir string, file_name string, line_no int, line string"
@@ -42,6 +45,46 @@ def start_conf_files(
     return writer.queryName("conf_files").start()
 
 
+def start_conf_text_files(
+    spark: SparkSession,
+    root: str,
+    table: str,
+    quarantine: str,
+    checkpoint: str,
+    folders: tuple[str, ...] = (cl.PROCESSED, cl.DELETED, cl.TEMP),
+    files_per_trigger: int = 64,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Parse plain confirmation files as they land in ``<root>/<folder>/``.
+
+    Each file is read whole (``wholetext``), so a file never straddles two
+    micro-batches; its folder name is its ``dir``.  Lines are numbered
+    within their file and parsed as in :func:`start_conf_files`, with the
+    same replay-safe per-batch output folders.
+    """
+    stream = (
+        spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+        .text(f"{root.rstrip('/')}/*/*{READY_SUFFIX}", wholetext=True)
+        .select(F.input_file_name().alias("_path"), "value")
+        .withColumn("dir", F.regexp_extract("_path", r"/([^/]+)/[^/]+$", 1))
+        .filter(F.col("dir").isin(*folders))
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        lines = split_files(batch).select(
+            "dir", "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
+        )
+        typed, rejected = parse_batch(lines)
+        typed.select(*LINE_COLUMNS).write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH}={batch_id}")
+        rejected.write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/{BATCH}={batch_id}")
+        batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.queryName("conf_text_files").start()
+
+
 def conf_lines(spark: SparkSession, table: str) -> DataFrame:
     """The typed confirmation-line table written by the stream."""
     return spark.read.parquet(table).drop(BATCH)

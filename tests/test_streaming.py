@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from kerfline.plans import templates
+from kerfline.sources.conf_folders import read_conf_folders
 from kerfline.streaming import burns as burn_streams
 from kerfline.streaming import conf_files as conf_stream
 from kerfline.streaming import incremental
@@ -141,3 +142,30 @@ def test_incremental_load_restarts_without_loss_or_repeat(spark, tmp_path):
     )
     assert spark_rows(incremental.burns_table(spark, table)) == want
     assert incremental.committed(spark, table)[0] == 4
+
+
+def test_conf_text_file_stream_equals_batch_read(spark, tmp_path):
+    # Made-up confirmation files landing as plain text in their folders.
+    root = tmp_path / "landing"
+    for kind in ("processed", "deleted", "_temp", "other"):
+        (root / kind).mkdir(parents=True)
+    first = {
+        ("processed", "Production_20260101000000_a_.ready"): FULL.format(qty=3, area="1.5") + "\r\n" + "short\tline\n",
+        ("deleted", "Production_20260102000000_b_.ready"): FULL.format(qty=4, area="2").lower() + "\n\n",
+        ("other", "Production_20260102000000_c_.ready"): FULL.format(qty=9, area="9") + "\n",
+    }
+    later = {("_temp", "Production_20260103000000_d_.ready"): FULL.format(qty=5, area=".5")}
+    for (kind, name), text in first.items():
+        (root / kind / name).write_text(text)
+    table, quarantine, ckpt = (str(tmp_path / n) for n in ("lines", "rejected", "ckpt"))
+    conf_stream.start_conf_text_files(spark, str(root), table, quarantine, ckpt).awaitTermination()
+    for (kind, name), text in later.items():
+        (root / kind / name).write_text(text)
+    conf_stream.start_conf_text_files(spark, str(root), table, quarantine, ckpt).awaitTermination()
+
+    batch = read_conf_folders(spark, {k: str(root / k) for k in ("processed", "deleted", "_temp")})
+    typed, rejected = templates.ingest_conf_files(batch)
+    got = conf_stream.conf_lines(spark, table)
+    assert spark_rows(got) == spark_rows(typed.select(*conf_stream.LINE_COLUMNS))
+    assert got.count() == 3
+    assert spark.read.parquet(quarantine).count() == rejected.count()
