@@ -59,6 +59,17 @@ def open_rows(work_orders: DataFrame) -> DataFrame:
     return work_orders.filter(F.col("is_open") & (F.col("qty") > 0)).select("row_no", "part", "wbs", "plant", "qty")
 
 
+def skipped_open_rows(work_orders: DataFrame) -> DataFrame:
+    """Open order rows the spread cannot use: a zero, negative or missing quantity.
+
+    Allocation takes positive rows only; these are reported rather than
+    given zero or negative pieces.  Output: (row_no, part, wbs, plant, qty).
+    """
+    return work_orders.filter(F.col("is_open") & F.coalesce(F.col("qty") <= 0, F.lit(True))).select(
+        "row_no", "part", "wbs", "plant", "qty"
+    )
+
+
 def open_row_order() -> list:
     """Order in which open rows absorb a need: (wbs, qty, plant, row_no), nulls first."""
     return [F.col("wbs"), F.col("qty"), F.col("plant"), F.col("row_no")]

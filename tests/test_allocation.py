@@ -14,8 +14,11 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from kerfline.operators import demand as demand_ops
 from kerfline.operators.allocation import allocate_fifo, consume_in_order, fill_from_supply
 from kerfline.operators.scan import Running, running
+from kerfline.plans import confirmations
+from kerfline.sources import tables
 
 # One hot group ("HOT") holds most rows; a null group key is its own group.
 GROUPS = st.sampled_from(["HOT", "HOT", "HOT", "A", "B", None])
@@ -153,3 +156,24 @@ def test_running_over_whole_table(spark, rows):
             ).collect(),
         )
         assert {r.row_no: (r.s, r.m) for r in out} == want, blocks
+
+
+def test_skipped_rows_are_reported(spark):
+    # Made-up rows: open orders and lots with zero, negative and missing quantities.
+    orders_df = spark.createDataFrame(
+        [(1, "1234567", "P-1", None, 5.0, "D-1", 1, "HS01"), (2, "1234567", "P-1", None, 0.0, "D-1", 1, "HS01"),
+         (3, "1234567", "P-1", None, -2.0, "D-1", 1, "HS01"), (4, "1234567", "P-1", None, None, "D-1", 1, "HS01"),
+         (5, "1234567890", "P-1", None, -1.0, "D-1", 1, "HS01")],
+        "row_no bigint, order_no string, part string, descr string, qty double, wbs string, shipment bigint, plant string",
+    )
+    skipped = confirmations.skipped_open_rows(tables.work_orders(orders_df))
+    assert sorted(r.row_no for r in skipped.collect()) == [2, 3, 4]
+
+    demand = spark.createDataFrame([(1, "P-1", 5, "D-1", "HS01")], "row_no bigint, part string, qty bigint, wbs string, plant string")
+    lots = spark.createDataFrame(
+        [(1, "P-1", "HS01", "L", "D-2", 3), (2, "P-1", "HS01", "L", "D-2", 0), (3, "P-1", "HS01", "L", "D-1", -1),
+         (4, "P-1", "HS01", "L", None, -4), (5, "P-2", "HS01", "L", None, -4)],
+        "row_no bigint, part string, plant string, loc string, wbs string, qty bigint",
+    )
+    assert sorted(r.row_no for r in demand_ops.skipped_lots(lots, demand).collect()) == [2, 4]
+    assert sorted(r.row_no for r in demand_ops.movable_stock(lots, demand).collect()) == [1]
