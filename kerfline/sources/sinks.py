@@ -10,9 +10,10 @@ writer gathers its rows into one task.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Confirmation files are picked up by name: Production_<yyyyMMddHHmmss>.ready.
@@ -30,6 +31,13 @@ def text_order(line: str = "line") -> Column:
     return F.split(F.col(line), "\t")
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path as a Hadoop ``Path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def write_conf_lines(
     lines: DataFrame,
     outbox: str,
@@ -39,18 +47,31 @@ def write_conf_lines(
 ) -> str | None:
     """Write tab-joined confirmation lines as ``<outbox>/Production_<yyyyMMddHHmmss>.ready``.
 
-    Returns the path written, or ``None`` when there are no lines: an empty
-    confirmation file would be posted as a batch with nothing in it.  A null
-    line is written as an empty one.  The target must not exist yet (file
-    names carry the time, so a second run at the same second is refused
-    rather than mixed in).  With ``order``, the lines are written in that
-    order (see the module note).
+    The lines are written once, into a hidden staging folder beside the
+    target (``_`` prefix, so neither Spark readers nor a ``*.ready`` poller
+    see it), and the folder is renamed into place only when complete.  When
+    no line was written the staging folder, made by this call, is removed
+    and ``None`` is returned: an empty confirmation file would be posted as
+    a batch with nothing in it.  A null line is written as an empty one.
+    The target must not exist yet (names carry the time, so a second run in
+    the same second is refused rather than mixed in).  With ``order``, the
+    lines are written in that order (see the module note).
     """
-    if lines.isEmpty():
-        return None
-    target = f"{outbox.rstrip('/')}/{ready_file_name(as_of)}"
+    spark = lines.sparkSession
+    name = ready_file_name(as_of)
+    target = f"{outbox.rstrip('/')}/{name}"
+    staging = f"{outbox.rstrip('/')}/_{name}.inprogress-{uuid.uuid4().hex[:8]}"
+    fs, final = _file_system(spark, target)
+    if fs.exists(final):
+        raise FileExistsError(target)
     body = lines.orderBy(*order) if order else lines
-    body.select(F.coalesce(F.col(line), F.lit("")).alias("value")).write.mode("errorifexists").text(target)
+    body.select(F.coalesce(F.col(line), F.lit("")).alias("value")).write.mode("errorifexists").text(staging)
+    staged = _file_system(spark, staging)[1]
+    if spark.read.text(staging).isEmpty():
+        fs.delete(staged, True)
+        return None
+    if not fs.rename(staged, final):
+        raise OSError(f"could not move {staging} to {target}")
     return target
 
 
