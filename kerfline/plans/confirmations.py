@@ -70,6 +70,11 @@ def skipped_open_rows(work_orders: DataFrame) -> DataFrame:
     )
 
 
+def run_skipped_open_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Open order rows left out of the confirmation spread for a zero, negative or missing quantity."""
+    return skipped_open_rows(tables.work_orders(tables.read_table(spark, folder, tables.ORDER_EXPORT)))
+
+
 def open_row_order() -> list:
     """Order in which open rows absorb a need: (wbs, qty, plant, row_no), nulls first."""
     return [F.col("wbs"), F.col("qty"), F.col("plant"), F.col("row_no")]
