@@ -169,3 +169,13 @@ def test_conf_text_file_stream_equals_batch_read(spark, tmp_path):
     assert spark_rows(got) == spark_rows(typed.select(*conf_stream.LINE_COLUMNS))
     assert got.count() == 3
     assert spark.read.parquet(quarantine).count() == rejected.count()
+
+
+def test_monthly_limits_roll_over_the_year():
+    from kerfline.plans.archive import monthly_limits
+
+    limits = monthly_limits(T(2026, 11, 17, 4, 30), months=3)
+    assert limits == [T(2026, 12, 1), T(2027, 1, 1), T(2027, 2, 1), None]
+    assert monthly_limits(None) == [None]
+    # The first limit is always after the first load time, even on a month start.
+    assert monthly_limits(T(2026, 3, 1), months=1) == [T(2026, 4, 1), None]
