@@ -40,9 +40,9 @@ def counted_burns(
     if cutoff is not None:
         cond = cond & (F.col("arc_ts") < cutoff_literal(cutoff))
     rows = burn_archive.select("arc_id", "part_name", "wo", "qty", "trans_type", "arc_ts").filter(cond)
-    return rows.dropDuplicates(["arc_id"]).select(
-        "arc_id", key_form("part_name").alias("part_name"), "qty", "arc_ts"
-    )
+    # Rows with the same arc_id are copies, so a distinct that keeps arc_id
+    # collapses them like a per-arc_id pick, but as a hash aggregate with no sort.
+    return rows.select("arc_id", key_form("part_name").alias("part_name"), "qty", "arc_ts").distinct()
 
 
 def burned_by_name(

@@ -144,9 +144,12 @@ def burns(burn_archive: DataFrame) -> DataFrame:
     """Archive rows, one per ``arc_id``, with the name in key form.
 
     Rows delivered more than once are exact copies; they collapse here (with
-    map-side partial aggregation, so a hot repeated row is cheap).
+    map-side partial aggregation, so a hot repeated row is cheap).  The
+    distinct keeps arc_id among its keys, so for copies it equals one row per
+    arc_id, and it runs as a hash aggregate where a per-arc_id pick of string
+    columns would sort the whole archive.
     """
-    return burn_archive.dropDuplicates(["arc_id"]).select(
+    return burn_archive.select(
         "arc_id",
         key_form("part_name").alias("part_name"),
         "wo",
@@ -154,7 +157,7 @@ def burns(burn_archive: DataFrame) -> DataFrame:
         "trans_type",
         "arc_ts",
         "loaded_at",
-    )
+    ).distinct()
 
 
 BURNED = "SN102"

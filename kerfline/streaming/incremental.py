@@ -67,10 +67,12 @@ def _write_batch(
         cond = cond & (F.col("loaded_at") > F.lit(start).cast("timestamp_ntz"))
     if limit is not None:
         cond = cond & (F.col("loaded_at") <= F.lit(limit).cast("timestamp_ntz"))
+    # Copies are whole-row equal, so a distinct over the columns (arc_id among
+    # them) removes them as a hash aggregate, without sorting the batch.
     rows = (
         archive.filter(cond)
-        .dropDuplicates(["arc_id"])
         .select(*[key_form("part_name").alias("part_name") if c == "part_name" else F.col(c) for c in BURN_COLUMNS])
+        .distinct()
     )
     folder = f"{table.rstrip('/')}/{BATCH_COLUMN}={batch}"
     rows.write.mode("overwrite").parquet(folder)
