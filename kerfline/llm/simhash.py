@@ -79,6 +79,8 @@ def trie_links(paths: np.ndarray, starts: np.ndarray, most_bits: int, frontier:
             near = np.bitwise_count(paths[x] ^ paths[y]) <= most_bits
             found.append((x[near], y[near]))
             a, a_end, b, b_end, used = (x[~leaf] for x in (a, a_end, b, b_end, used))
+            if not len(a):
+                continue
         if depth not in ones:
             bit = (paths >> np.uint64(63 - depth)) & np.uint64(1)
             ones[depth] = np.concatenate([[0], np.cumsum(bit.astype(np.int32))]).astype(np.int32)
