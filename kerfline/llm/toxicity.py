@@ -10,8 +10,6 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from kerfline.llm.common import staged
 LABELLED_DOCUMENTS = 40_000
 TRAINING_DOCUMENTS = 20_000
 MOST_TERMS = 4_000
-MOST_FEATURES = 1 << 17
+MOST_FEATURES = 20_000
 VOTERS_PER_KIND = 8
 LEAST_EVIDENCE = 20.0
 FOLDS = 5
@@ -42,7 +40,7 @@ def text_features(text: str | None) -> list[str]:
 class _WordValues(dict):
     """What a word adds, worked out once per word; emptied when full."""
 
-    def __init__(self, value, entries: int = 500_000):
+    def __init__(self, value, entries: int = 200_000):
         super().__init__()
         self._value, self._entries = value, entries
 
@@ -61,7 +59,7 @@ class Voters:
     count: int
 
     def votes(self, texts: Iterator[str | None]) -> np.ndarray:
-        known = _WordValues(lambda word: {self.terms[f] for f in word_features(word) if f in self.terms})
+        known = _WordValues(lambda word: tuple(self.terms[f] for f in word_features(word) if f in self.terms))
         out = np.zeros((len(texts), self.count))
         for row, text in zip(out, texts):
             for word in set(_LETTERS.findall((text or "").lower())):
@@ -168,8 +166,8 @@ def trained(
     Labels of held-out documents are not used.  Terms that tell toxic texts come from up to
     ``labelled_documents`` labelled texts, and are dealt to lexicon voters (words) and
     pattern voters (beginnings of words).  The label model is fitted to the votes on all
-    documents.  Its posterior on up to ``training_documents`` texts, chosen by hash, trains
-    the classifier, which has at most ``most_features`` features.
+    documents.  Its posterior on about ``training_documents`` texts, chosen by hash, trains
+    the classifier, whose at most ``most_features`` features tell the posteriors apart.
 
     Without labels of both kinds, or without telling terms, every text scores near zero.
     """
@@ -203,23 +201,43 @@ def trained(
     counts = np.array([row.texts for row in counted.orderBy("pair").collect()])
     model = LabelModel.fitted(counts[:-1].reshape(voters.count, -1), counts[-1], prior)
 
-    def lesson(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            chance = model.posterior(voters.votes(texts))
-            words = pa.array([text_features(t) for t in texts], pa.list_(pa.string()))
-            columns = [words, pa.array((chance >= 0.5).astype(float)), pa.array(np.abs(2 * chance - 1))]
-            yield pa.RecordBatch.from_arrays(columns, ["words", "label", "sure"])
-
-    chosen = plain.select("text").orderBy(F.xxhash64("text")).limit(training_documents).dropDuplicates(["text"])
-    chosen = staged(chosen.mapInArrow(lesson, "words array<string>, label double, sure double"), "training")
-    if chosen.select("label").distinct().count() < 2:
+            chance = model.posterior(voters.votes(batch.column(0).to_pylist()))
+            columns = [batch.column(0), pa.array((chance >= 0.5).astype(np.int32)), pa.array(np.abs(2 * chance - 1))]
+            yield pa.RecordBatch.from_arrays(columns, ["text", "toxic", "sure"])
+
+    share = min(1.0, training_documents / counts[-1])
+    chosen = plain.select("text").filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    judged = staged(chosen.dropDuplicates(["text"]).mapInArrow(judge, "text string, toxic int, sure double"), "judged")
+    total, toxic = judged.agg(F.count("*"), F.sum("toxic")).first()
+    if not toxic or toxic == total:
         return unsure
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=most_features, minDF=3).fit(chosen)
-    learner = LogisticRegression(weightCol="sure", maxIter=60, regParam=0.002, elasticNetParam=0.5, standardization=False)
-    fitted = learner.fit(counter.transform(chosen))
-    weights = zip(counter.vocabulary, fitted.coefficients.toArray().tolist())
-    return ToxicityModel({word: weight for word, weight in weights if weight}, float(fitted.intercept))
+    vocabulary = telling_terms(judged.select("text", "toxic"), toxic / total, most_features, least_evidence / 2)
+    places = {term: i for i, term in enumerate(vocabulary)}
+
+    def lesson(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = [[places[f] for f in text_features(t.as_py()) if f in places] for t in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(known, pa.list_(pa.int32())), *batch.columns[1:]], ["known", "toxic", "sure"])
+
+    rows = judged.mapInArrow(lesson, "known array<int>, toxic int, sure double").collect()
+    weights, intercept = logistic([r.known for r in rows], np.array([r.toxic for r in rows]), np.array([r.sure for r in rows]), len(places))
+    return ToxicityModel(dict(zip(vocabulary, weights.tolist())), intercept)
+
+
+def logistic(known: list[list[int]], label: np.ndarray, weight: np.ndarray, size: int, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a penalised logistic regression; ``known`` lists each row's features."""
+    row = np.repeat(np.arange(len(known)), [len(k) for k in known])
+    column = np.array([f for k in known for f in k], dtype=np.int64)
+    values, mean, square = np.zeros(size + 1), np.zeros(size + 1), np.zeros(size + 1)
+    for step in range(1, 801):
+        total = values[-1] + np.bincount(row, values[column], len(known))
+        miss = weight * (1 / (1 + np.exp(-np.clip(total, -50, 50))) - label) / weight.sum()
+        slope = np.append(np.bincount(column, miss[row], size) + penalty * values[:-1], miss.sum())
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
+        values -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+    return values[:-1], float(values[-1])
 
 
 def toxicity(model: ToxicityModel, text: str | Column) -> Column:
