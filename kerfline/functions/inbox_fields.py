@@ -78,8 +78,8 @@ def clean_full(c: Column | str, is_qty: bool = False) -> Column:
 def parsed_qty(c: Column | str) -> Column:
     """A cleaned quantity read as a number and truncated toward zero.
 
-    Null when the text is not a finite number or is negative.
+    Null when the text is not a plain decimal number, is negative or is too large.
     """
-    d = col_of(c).try_cast("double")
-    ok = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))) & (d >= 0)
-    return F.when(ok, d.cast("bigint"))
+    plain = F.trim(col_of(c)).rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+    number = F.trim(col_of(c)).try_cast("decimal(38,10)")
+    return F.when(plain & (number >= 0), number.try_cast("bigint"))

@@ -77,8 +77,8 @@ _WILDCARDS = "[_%]"
 def fuzzy_pattern(part) -> F.Column:
     """LIKE pattern of a part: ``%`` + the part without its first four characters,
     its first ``-`` made ``%``.  It matches full nest names, short names and the
-    variants the cutting software writes."""
-    rest = F.substring(part, 5, 1 << 20)
+    variants the cutting software writes.  A backslash stands for itself."""
+    rest = F.replace(F.substring(part, 5, 1 << 20), F.lit("\\"), F.lit("\\\\"))
     return F.concat(F.lit("%"), F.regexp_replace(rest, "^([^-]*)-", "$1%"))
 
 

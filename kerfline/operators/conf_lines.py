@@ -67,12 +67,14 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed confirmation lines and the lines rejected as short or unparsable.
 
     A kept line has at least 12 fields, an integer qty (field 4) and a decimal
-    area (field 8).
+    area (field 8), both small enough for their types.
     """
     ok = (
         (F.size("fields") >= FULL_LINE_FIELDS)
         & field(F_QTY).rlike(INTEGER_TEXT)
         & field(F_AREA).rlike(DECIMAL_TEXT)
+        & F.expr(f"try_cast(fields[{F_QTY}] AS BIGINT)").isNotNull()
+        & F.expr(f"try_cast(fields[{F_AREA}] AS DECIMAL(18,3))").isNotNull()
     )
     ok = F.coalesce(ok, F.lit(False))
     checked = lines.withColumn("_ok", ok)
@@ -89,7 +91,6 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         field(F_PLANT).alias("plant"),
         "fields",
     )
-    typed = typed.filter(F.col("qty").isNotNull() & F.col("area").isNotNull())
     rejected = checked.filter(~F.col("_ok")).drop("_ok")
     return typed, rejected
 
@@ -132,7 +133,9 @@ def rescaled_area(template_area_text: Column, template_qty: Column, qty: Column)
     num = units * qty.cast("decimal(20,0)")
     den = template_qty.cast("decimal(20,0)") * F.lit(1000)
     sign = F.signum(num) * F.signum(den)
-    milli = F.floor((F.abs(num) * 2 + F.abs(den)) / (F.abs(den) * 2))
+    # Subtracting the remainder first keeps the division exact; a decimal quotient is rounded.
+    twice, parts = F.abs(num) * 2 + F.abs(den), F.abs(den) * 2
+    milli = ((twice - twice % parts) / parts).cast("decimal(30,0)")
     return (milli * sign / F.lit(1000)).cast("decimal(18,3)")
 
 

@@ -12,14 +12,14 @@ from kerfline.sources import tables
 from kerfline.streaming import incremental
 
 
-def monthly_limits(first: dt.datetime | None, months: int = 13) -> list[dt.datetime | None]:
-    """Month starts after ``first``, followed by ``None`` (everything left)."""
+def monthly_limits(first: dt.datetime | None, last: dt.datetime | None) -> list[dt.datetime | None]:
+    """Month starts after ``first`` and up to ``last``, followed by ``None`` (everything left)."""
     limits: list[dt.datetime | None] = []
-    if first is not None:
-        month = dt.datetime(first.year, first.month, 1)
-        for _ in range(months):
-            month = dt.datetime(month.year + (month.month == 12), month.month % 12 + 1, 1)
-            limits.append(month)
+    while first is not None and last is not None:
+        first = dt.datetime(first.year + (first.month == 12), first.month % 12 + 1, 1)
+        if first > last:
+            break
+        limits.append(first)
     return limits + [None]
 
 
@@ -31,6 +31,6 @@ def run_ingest_burn_archive_incremental(spark: SparkSession, folder: str, table:
     """
     archive = tables.read_table(spark, folder, tables.BURN_ARCHIVE)
     target = table or scratch_folder(spark, "burns")
-    first = archive.agg(F.min("loaded_at")).first()[0]
-    incremental.load_until(spark, archive, target, monthly_limits(first))
+    first, last = archive.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    incremental.load_until(spark, archive, target, monthly_limits(first, last))
     return incremental.burns_table(spark, target)

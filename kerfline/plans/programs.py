@@ -60,16 +60,37 @@ def blocked_demand_by_machine(demand: DataFrame, in_process: DataFrame, nest_pro
     """
     active = active_programs(in_process, nest_programs)
     keyed = demand.select("row_no", qty_or_zero("qty").alias("qty"), nest_name("part").alias("_nest"))
-    pairs = keyed.join(active, keyed["_nest"] == active["part_name"], "inner").select("machine", "program", "row_no", "qty")
-    per_row = pairs.groupBy("machine", "row_no").agg(F.first("qty").alias("qty"))
-    rows = per_row.groupBy("machine").agg(
-        F.count(F.lit(1)).alias("demand_rows"), F.sum("qty").cast("bigint").alias("qty")
+    # Demand is totalled per nest name first, so a hot part meets its programs as one row.
+    held = keyed.groupBy("_nest").agg(F.count(F.lit(1)).alias("demand_rows"), F.sum("qty").alias("qty"))
+    pairs = held.join(active, held["_nest"] == active["part_name"], "inner").select("_nest", "machine", "program", "demand_rows", "qty")
+    rows = pairs.drop("program").distinct().groupBy("machine").agg(
+        F.sum("demand_rows").alias("demand_rows"), F.sum("qty").cast("bigint").alias("qty")
     )
     programs = pairs.groupBy("machine").agg(F.countDistinct("program").alias("programs"))
     joined = rows.join(programs, rows["machine"].eqNullSafe(programs["machine"]), "inner")
     return joined.select(rows["machine"], "programs", "demand_rows", "qty")
 
 
+def blocked_demand(demand: DataFrame, in_process: DataFrame, nest_programs: DataFrame) -> DataFrame:
+    """Per part and existing program it is on: the machine, and all demand rows and quantity of the part."""
+    held = demand.groupBy("part").agg(
+        F.count(F.lit(1)).alias("demand_rows"), F.sum(qty_or_zero("qty")).cast("bigint").alias("qty")
+    )
+    active = active_programs(in_process, nest_programs).distinct()
+    return held.join(active, nest_name(held["part"]) == active["part_name"], "inner").select(
+        "part", "program", "machine", "demand_rows", "qty"
+    )
+
+
+def run_blocked_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Which demanded parts are still on a nesting program, and where."""
+    return blocked_demand(
+        tables.read_table(spark, folder, tables.DEMAND_EXPORT).withColumn("part", key_form("part")),
+        tables.read_table(spark, folder, tables.IN_PROCESS),
+        tables.read_table(spark, folder, tables.NEST_PROGRAMS),
+    )
+
+
 def run_blocked_demand_by_machine(spark: SparkSession, folder: str) -> DataFrame:
     demand = tables.demand_rows(tables.read_table(spark, folder, tables.DEMAND_EXPORT))
     return blocked_demand_by_machine(

@@ -38,7 +38,11 @@ def read_conf_folders(spark: SparkSession, folders: Mapping[str, str], pattern:
     for f in frames[1:]:
         files = files.unionByName(f)
 
-    lines = split_files(files)
+    return numbered_lines(split_files(files))
+
+
+def numbered_lines(lines: DataFrame, keep_path: bool = False) -> DataFrame:
+    """Split lines numbered from 1 across all part files of their file."""
     # Lines of earlier part files of the same file (one row per physical file).
     per_part = lines.groupBy("dir", "file_name", "_path").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("dir", "file_name").orderBy("_path").rowsBetween(Window.unboundedPreceding, -1)
@@ -48,6 +52,7 @@ def read_conf_folders(spark: SparkSession, folders: Mapping[str, str], pattern:
         "file_name",
         (F.col("_offset") + F.col("_pos") + 1).cast("int").alias("line_no"),
         "line",
+        *(["_path"] if keep_path else []),
     )
 
 

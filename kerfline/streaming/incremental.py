@@ -1,7 +1,8 @@
 """Batch-by-batch load of the cutting archive into the burns table.
 
-Each call loads the archive rows whose ``loaded_at`` lies after the last
-committed limit and at or before a new one.  The rows of a batch are written
+Each call loads the archive rows whose ``loaded_at`` lies at or after the last
+committed limit and at or before a new one.  Rows loaded exactly at the last
+limit may have arrived since; those that the table already holds are left out.  The rows of a batch are written
 to their own folder ``<table>/batch=<k>`` (overwrite), and only then is the
 limit recorded in ``<table>/_progress``.  A load that stops between the two
 steps is redone under the same batch number, replacing its partial output, so
@@ -61,10 +62,10 @@ def load_batch(spark: SparkSession, archive: DataFrame, table: str, limit: dt.da
 def _write_batch(
     spark: SparkSession, archive: DataFrame, table: str, batch: int, start: dt.datetime | None, limit: dt.datetime | None
 ) -> dt.datetime | None:
-    """Write batch ``batch`` (rows after ``start``, up to ``limit``), then record it; returns the limit recorded."""
+    """Write batch ``batch`` (rows from ``start`` on, up to ``limit``), then record it; returns the limit recorded."""
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (F.col("loaded_at") > F.lit(start).cast("timestamp_ntz"))
+        cond = cond & (F.col("loaded_at") >= F.lit(start).cast("timestamp_ntz"))
     if limit is not None:
         cond = cond & (F.col("loaded_at") <= F.lit(limit).cast("timestamp_ntz"))
     # Copies are whole-row equal, so a distinct over the columns (arc_id among
@@ -74,6 +75,10 @@ def _write_batch(
         .select(*[key_form("part_name").alias("part_name") if c == "part_name" else F.col(c) for c in BURN_COLUMNS])
         .distinct()
     )
+    if start is not None:
+        held = spark.read.schema(f"arc_id bigint, loaded_at timestamp_ntz, {BATCH_COLUMN} bigint").parquet(table)
+        held = held.filter((F.col(BATCH_COLUMN) < batch) & (F.col("loaded_at") == F.lit(start).cast("timestamp_ntz")))
+        rows = rows.join(held.select("arc_id", "loaded_at"), ["arc_id", "loaded_at"], "left_anti").select(*BURN_COLUMNS)
     folder = f"{table.rstrip('/')}/{BATCH_COLUMN}={batch}"
     rows.write.mode("overwrite").parquet(folder)
     stats = spark.read.parquet(folder).agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("last")).first()

@@ -171,11 +171,55 @@ def test_conf_text_file_stream_equals_batch_read(spark, tmp_path):
     assert spark.read.parquet(quarantine).count() == rejected.count()
 
 
-def test_monthly_limits_roll_over_the_year():
+def test_monthly_limits_span_the_archive():
     from kerfline.plans.archive import monthly_limits
 
-    limits = monthly_limits(T(2026, 11, 17, 4, 30), months=3)
-    assert limits == [T(2026, 12, 1), T(2027, 1, 1), T(2027, 2, 1), None]
-    assert monthly_limits(None) == [None]
-    # The first limit is always after the first load time, even on a month start.
-    assert monthly_limits(T(2026, 3, 1), months=1) == [T(2026, 4, 1), None]
+    assert monthly_limits(T(2026, 11, 17, 4, 30), T(2027, 2, 1)) == [T(2026, 12, 1), T(2027, 1, 1), T(2027, 2, 1), None]
+    assert len(monthly_limits(T(2020, 1, 5), T(2026, 1, 5))) == 73
+    assert monthly_limits(None, None) == [None]
+
+
+def test_burn_streams_do_not_depend_on_the_order_of_files(spark, tmp_path):
+    # Made-up archive: 3000 rows over two months in 60 shuffled files, every tenth delivered twice.
+    import random
+
+    rng = random.Random(4)
+    start = T(2026, 1, 1, 4, 30)
+    rows = []
+    for i in range(3000):
+        loaded = start + dt.timedelta(hours=4 * rng.randrange(360))
+        row = (i, f"100000{i % 7}A_X", None, i % 5, "SN102", loaded - dt.timedelta(days=rng.randrange(20)), loaded)
+        rows += [row] * (1 + (i % 10 == 0))
+    rng.shuffle(rows)
+    landing, (totals, windows), ckpt = str(tmp_path / "in"), (str(tmp_path / n) for n in ("totals", "windows")), str(tmp_path / "ckpt")
+    for half in range(2):
+        part = spark.createDataFrame(rows[half::2], ARCHIVE)
+        part.repartition(30).write.mode("append").parquet(landing)
+        burn_streams.start_burn_totals(spark, landing, totals, f"{ckpt}1", files_per_trigger=12).awaitTermination()
+        burn_streams.start_burns_per_batch(spark, landing, windows, f"{ckpt}2", files_per_trigger=12).awaitTermination()
+    want: dict[str, int] = {}
+    for i in range(3000):
+        want[f"100000{i % 7}A_X"] = want.get(f"100000{i % 7}A_X", 0) + i % 5
+    assert spark_rows(burn_streams.burn_totals(spark, totals)) == sorted(want.items(), key=repr)
+    assert burn_streams.burns_per_batch(spark, windows).selectExpr("sum(qty)", "sum(rows)").first()[:] == (6000, 3000)
+
+
+def test_rows_that_arrive_late_for_the_last_load_time_are_loaded(spark, tmp_path):
+    at = T(2026, 1, 1, 4, 30)
+    row = lambda i: (i, "1000001A_X1", None, 1, "SN102", T(2026, 1, 1), at)
+    table = str(tmp_path / "burns")
+    incremental.load_until(spark, spark.createDataFrame([row(1), row(2)], ARCHIVE), table, [None])
+    incremental.load_until(spark, spark.createDataFrame([row(i) for i in range(1, 5)], ARCHIVE), table, [None])
+    assert sorted(r.arc_id for r in incremental.burns_table(spark, table).collect()) == [1, 2, 3, 4]
+
+
+def test_text_stream_reads_files_written_as_folders(spark, tmp_path):
+    lines = [FULL.format(qty=i, area="1") for i in range(1, 7)]
+    name = "Production_20260101000000_a_.ready"
+    (tmp_path / "in" / "processed" / name).mkdir(parents=True)
+    for part in range(3):
+        (tmp_path / "in" / "processed" / name / f"part-0000{part}.txt").write_text("\n".join(lines[2 * part : 2 * part + 2]) + "\n")
+    out = [str(tmp_path / n) for n in ("lines", "rejected", "ckpt")]
+    conf_stream.start_conf_text_files(spark, str(tmp_path / "in"), *out, files_per_trigger=1).awaitTermination()
+    found = conf_stream.conf_lines(spark, out[0]).select("file_name", "line_no", "qty").collect()
+    assert sorted(tuple(r) for r in found) == [(name, i, i) for i in range(1, 7)]
