@@ -29,43 +29,23 @@ ROWS = [
 ]
 
 
-def _tokens(text):
-    return (text or "").replace("\n", " ").split(" ")
-
-
-def _before_stop(rows, stop):
-    out = []
-    for order in sorted({r[0] for r in rows}):
-        for r in sorted((r for r in rows if r[0] == order), key=lambda r: r[1]):
-            if stop(r):
-                break
-            out.append(r)
-    return out
-
-
 @pytest.fixture(scope="module")
 def grid(spark):
     return spark.createDataFrame(ROWS, GRID)
 
 
 def test_has_operation(grid):
-    want = {o: any("MATLCONS" in (t or "").upper() for oo, _s, t, _a in ROWS if oo == o) for o in "ABC"}
-    assert {r.order_no: r.has_operation for r in screens.has_operation(grid).collect()} == want
+    assert {r.order_no: r.has_operation for r in screens.has_operation(grid).collect()} == {"A": True, "B": True, "C": False}
 
 
 def test_removable_operations(grid):
-    kept = _before_stop(ROWS, lambda r: len(_tokens(r[2])) == 3)
-    want = sorted((r[0], r[1]) for r in kept if r[3] and "MATLCONS" in _tokens(r[2]))
-    assert sorted((r.order_no, r.seq) for r in screens.removable_operations(grid).collect()) == want
+    got = sorted((r.order_no, r.seq) for r in screens.removable_operations(grid).collect())
+    assert got == [("A", 1), ("A", 4)]
 
 
 def test_blank_components(grid):
-    def single(r):
-        return len(_tokens(r[2])) == 1
-
-    kept = _before_stop(ROWS, lambda r: single(r) and len(_tokens(r[2])[0]) == 4)
-    want = sorted((r[0], r[1]) for r in kept if single(r) and r[3])
-    assert sorted((r.order_no, r.seq) for r in screens.blank_components(grid).collect()) == want
+    got = sorted((r.order_no, r.seq) for r in screens.blank_components(grid).collect())
+    assert got == [("B", 1), ("B", 2), ("B", 3), ("C", 1)]
 
 
 LOG = "order_no string, seq bigint, part string, qty double, result string"

@@ -7,6 +7,7 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from kerfline.operators.transfers import SHEET_WIDTH, transfer_sheet
@@ -63,16 +64,6 @@ def test_report_header_and_rows(spark, tmp_path):
     assert body == [["P-1", ""], ["P-2", "3"]]
 
 
-def _sheet_model(moves: list[tuple], batch: int = 25) -> list[tuple]:
-    """The sheet as a list: rows in order, a blank inserted after every ``batch`` moves but the last batch."""
-    rows = [tuple(m) for m in moves]
-    index = batch
-    while index < len(rows):
-        rows.insert(index, (None,) * SHEET_WIDTH)
-        index += batch + 1
-    return rows
-
-
 def _transfers(spark, n: int):
     # Made-up moves; every fourth crosses plants and one has a null WBS.
     data = []
@@ -96,13 +87,15 @@ def _model_cells(d) -> tuple:
     return tuple(cells)
 
 
-def test_transfer_sheet_matches_model(spark):
-    for n in (0, 1, 25, 26, 50, 51, 77):
-        data, df = _transfers(spark, n)
-        got = [tuple(r)[1:] for r in transfer_sheet(df).orderBy("sheet_row").collect()]
-        rows = transfer_sheet(df).select("sheet_row").collect()
-        assert got == _sheet_model([_model_cells(d) for d in data]), n
-        assert sorted(r[0] for r in rows) == list(range(1, len(got) + 1))
+@pytest.mark.parametrize(
+    ("moves", "blank_rows"), [(0, []), (1, []), (25, []), (26, [26]), (50, [26]), (51, [26, 52]), (77, [26, 52, 78])]
+)
+def test_transfer_sheet_has_a_blank_row_between_batches(spark, moves, blank_rows):
+    data, df = _transfers(spark, moves)
+    rows = [tuple(r) for r in transfer_sheet(df).orderBy("sheet_row").collect()]
+    assert [r[0] for r in rows] == list(range(1, moves + len(blank_rows) + 1))
+    assert [r[0] for r in rows if not any(r[1:])] == blank_rows
+    assert [r[1:] for r in rows if any(r[1:])] == [_model_cells(d) for d in data]
 
 
 def test_write_transfer_sheet(spark, tmp_path):
