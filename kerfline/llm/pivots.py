@@ -149,6 +149,8 @@ def near_vectors(
     listed = described.withColumn("pivot", F.explode(F.slice("pivots", 1, listed_under)))
     large = described.select("width", F.explode(F.slice("pivots", 1, listed_under)).alias("pivot")).groupBy("width", "pivot").count()
     large = large.filter(F.col("count") > list_vectors).select("width", "pivot", F.ceil(F.col("count") / list_vectors).alias("blocks"))
+    # Written, so that the planner knows how few long lists there are and need not shuffle by pivot.
+    large = staged(large, "long-lists")
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     cells = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: F.least(x, block) * F.col("blocks") + F.greatest(x, block)
