@@ -25,6 +25,7 @@ SHEET_STOCK = "sheet_stock"
 STOCK_HISTORY = "stock_history"
 INBOX_ITEMS = "inbox_items"
 WBS_CANDIDATES = "wbs_candidates"
+SHEET_USE = "sheet_use"
 
 ALL_TABLES = (
     ORDER_EXPORT,
@@ -39,6 +40,7 @@ ALL_TABLES = (
     STOCK_HISTORY,
     INBOX_ITEMS,
     WBS_CANDIDATES,
+    SHEET_USE,
 )
 
 
