@@ -47,15 +47,13 @@ def run_before_batch_cutoff(spark: SparkSession, folder: str, as_of: dt.datetime
 
 
 def duplicate_burns(burn_archive: DataFrame) -> DataFrame:
-    """Archive rows delivered more than once: one row per repeated ``arc_id`` with its copy count."""
+    """Archive rows delivered more than once: one row per repeated ``arc_id`` with its copy count.
+
+    Copies are equal in every column, so grouping by all of them hashes and never sorts.
+    """
     return (
-        burn_archive.groupBy("arc_id")
-        .agg(
-            F.first("part_name").alias("part_name"),
-            F.first("qty").alias("qty"),
-            F.first("arc_ts").alias("arc_ts"),
-            F.count(F.lit(1)).alias("copies"),
-        )
+        burn_archive.groupBy("arc_id", "part_name", "qty", "arc_ts")
+        .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
     )
 
