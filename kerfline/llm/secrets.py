@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from kerfline.llm.common import staged
 
-CANDIDATE = r"(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}"
+# Starts only where a run of key characters does, so a very long word is read once.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+"
 BLANKS = r"[ \t-\r]+"
 WORD_DOCUMENTS = 5
 TRAINING_FINDINGS = 20_000
