@@ -41,14 +41,26 @@ def confirmation_gap(work_orders: DataFrame, burn_archive: DataFrame) -> DataFra
     )
 
 
-def run_confirmation_gap(spark: SparkSession, folder: str) -> DataFrame:
+def _gap(spark: SparkSession, folder: str) -> DataFrame:
     wo = tables.work_orders(tables.read_table(spark, folder, tables.ORDER_EXPORT))
     return confirmation_gap(wo, tables.read_table(spark, folder, tables.BURN_ARCHIVE))
 
 
+def run_confirmation_gap(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """How much more was burned than confirmed, written to ``out``/table and, as CSV, to ``out``/report."""
+    out = sinks.output_folder(spark, out, "confirmation-gap")
+    gap = sinks.saved(_gap(spark, folder), f"{out}/table")
+    _write_gap(gap, f"{out}/report")
+    return gap
+
+
+def _write_gap(gap: DataFrame, target: str) -> str:
+    return sinks.write_report(gap, target, header=("Part", "Qty"), order=[F.col("part")])
+
+
 def write_gap_report(spark: SparkSession, folder: str, target: str) -> str:
     """Write the confirmation gap as the ``Part,Qty`` CSV report, in part order."""
-    return sinks.write_report(run_confirmation_gap(spark, folder), target, header=("Part", "Qty"), order=[F.col("part")])
+    return _write_gap(_gap(spark, folder), target)
 
 
 # ------------------------------------------------------------ open-order catch-up
@@ -143,14 +155,24 @@ def _with_burn_times(parts: DataFrame, burn_archive: DataFrame) -> DataFrame:
     return burn_ops.burn_times(parts, burn_archive)
 
 
-def run_catch_up_confirmations(spark: SparkSession, folder: str, as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
+def run_catch_up_confirmations(
+    spark: SparkSession, folder: str, as_of: dt.datetime | str = DEFAULT_AS_OF, out: str | None = None
+) -> DataFrame:
+    """The catch-up lines, written to ``out``/table and as a confirmation file in ``out``/outbox.
+
+    Parts without a usable template go to ``out``/missing, one row per burn.
+    """
     wo = tables.work_orders(tables.read_table(spark, folder, tables.ORDER_EXPORT))
-    lines, _missing = catch_up_confirmations(
+    lines, missing = catch_up_confirmations(
         wo,
         tables.read_table(spark, folder, tables.BURN_ARCHIVE),
         tables.read_table(spark, folder, tables.CONF_FILES),
         parse_as_of(as_of),
     )
+    out = sinks.output_folder(spark, out, "catch-up")
+    lines = sinks.saved(lines, f"{out}/table")
+    sinks.write_conf_lines(lines, f"{out}/outbox", dt.datetime.now())
+    sinks.write_table(missing, f"{out}/missing")
     return lines
 
 
@@ -291,10 +313,13 @@ def uncovered_residuals(work_orders: DataFrame, conf_files: DataFrame) -> DataFr
     return _uncovered(residuals, open_buckets(work_orders))
 
 
-def run_reallocate_residuals(spark: SparkSession, folder: str) -> DataFrame:
+def run_reallocate_residuals(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The re-aimed pieces, written to ``out``/table; what no bucket can take goes to ``out``/uncovered."""
     wo = tables.work_orders(tables.read_table(spark, folder, tables.ORDER_EXPORT))
-    pieces, _uncovered = reallocate_residuals(wo, tables.read_table(spark, folder, tables.CONF_FILES))
-    return pieces.select("file_name", "line_no", "part", "alloc_wbs", "qty")
+    pieces, uncovered = reallocate_residuals(wo, tables.read_table(spark, folder, tables.CONF_FILES))
+    out = sinks.output_folder(spark, out, "residuals")
+    sinks.write_table(uncovered, f"{out}/uncovered")
+    return sinks.saved(pieces.select("file_name", "line_no", "part", "alloc_wbs", "qty"), f"{out}/table")
 
 
 def failed_confirmations(work_orders: DataFrame, conf_files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -314,9 +339,17 @@ def failed_confirmations(work_orders: DataFrame, conf_files: DataFrame) -> tuple
     return relined.select("part", "wbs", "qty", "alloc_wbs", "line"), uncovered
 
 
-def run_failed_confirmations(spark: SparkSession, folder: str) -> DataFrame:
+def run_failed_confirmations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The re-aimed lines, written to ``out``/table and, sorted as text, as a confirmation file in ``out``/outbox.
+
+    Parts whose residuals exceed their open buckets go to ``out``/uncovered.
+    """
     wo = tables.work_orders(tables.read_table(spark, folder, tables.ORDER_EXPORT))
-    lines, _uncovered = failed_confirmations(wo, tables.read_table(spark, folder, tables.CONF_FILES))
+    lines, uncovered = failed_confirmations(wo, tables.read_table(spark, folder, tables.CONF_FILES))
+    out = sinks.output_folder(spark, out, "failed-lines")
+    lines = sinks.saved(lines, f"{out}/table")
+    sinks.write_conf_lines(lines, f"{out}/outbox", dt.datetime.now(), order=[sinks.text_order("line")])
+    sinks.write_table(uncovered, f"{out}/uncovered")
     return lines
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerfline.operators import inbox as inbox_ops
-from kerfline.sources import tables
+from kerfline.sources import sinks, tables
 
 
 def _items(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,9 +18,12 @@ def run_clean_inbox_fields_by_kind(spark: SparkSession, folder: str) -> DataFram
     return inbox_ops.clean_fields_by_kind(_items(spark, folder))
 
 
-def run_clean_inbox_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """Full clean-up of every inbox item: (item_id, part, wbs, plant, qty)."""
-    return inbox_ops.clean_fields_full(_items(spark, folder))
+def run_clean_inbox_fields(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Full clean-up of every inbox item, written to ``out``/table and appended to the log ``out``/log."""
+    out = sinks.output_folder(spark, out, "inbox-fields")
+    cleaned = sinks.saved(inbox_ops.clean_fields_full(_items(spark, folder)), f"{out}/table")
+    append_inbox_log(cleaned, f"{out}/log")
+    return cleaned
 
 
 def append_inbox_log(cleaned: DataFrame, log_path: str) -> None:
@@ -29,12 +32,16 @@ def append_inbox_log(cleaned: DataFrame, log_path: str) -> None:
     cleaned.select(line.alias("value")).write.mode("append").text(log_path)
 
 
-def run_resolve_inbox_requests(spark: SparkSession, folder: str, aliases: DataFrame | None = None) -> DataFrame:
-    """Every accepted inbox request with the WBS that serves it (null when none can)."""
-    resolved, _rejected = inbox_ops.resolve_requests(
-        _items(spark, folder), tables.read_table(spark, folder, tables.WBS_CANDIDATES), aliases
-    )
-    return resolved
+def run_resolve_inbox_requests(
+    spark: SparkSession, folder: str, aliases: DataFrame | None = None, out: str | None = None
+) -> DataFrame:
+    """Every accepted inbox request with the WBS that serves it (null when none can).
+
+    Written to ``out``/cleaned, with ``out``/failures and ``out``/rejected beside it.
+    """
+    out = sinks.output_folder(spark, out, "inbox-requests")
+    write_inbox_outputs(spark, folder, f"{out}/cleaned", f"{out}/failures", f"{out}/rejected", aliases)
+    return spark.read.parquet(f"{out}/cleaned")
 
 
 def write_inbox_outputs(
@@ -47,7 +54,7 @@ def write_inbox_outputs(
 ) -> None:
     """Run the resolution and write its three outputs.
 
-    The cleaned-items file is replaced, requests no candidate could serve are
+    The cleaned items go to a new table, requests no candidate could serve are
     appended to the failures file as (part, wbs, qty) with the WBS as typed,
     and items with an unreadable or negative quantity go to the rejected side
     output.  The resolved table is written first and reused for both of its
@@ -55,9 +62,8 @@ def write_inbox_outputs(
     """
     items = _items(spark, folder)
     resolved, rejected = inbox_ops.resolve_requests(items, tables.read_table(spark, folder, tables.WBS_CANDIDATES), aliases)
-    resolved.write.mode("overwrite").parquet(cleaned_path)
-    done = spark.read.parquet(cleaned_path)
+    done = sinks.saved(resolved, cleaned_path)
     typed = inbox_ops.clean_fields_by_kind(items).select("item_id", F.col("wbs").alias("typed_wbs"))
     failed = done.filter(F.col("wbs").isNull()).join(typed, "item_id").select("part", F.col("typed_wbs").alias("wbs"), "qty")
     failed.write.mode("append").option("header", "false").csv(failures_path)
-    rejected.write.mode("overwrite").parquet(rejected_path)
+    sinks.write_table(rejected, rejected_path)

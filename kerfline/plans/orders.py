@@ -15,10 +15,11 @@ def _work_orders(spark: SparkSession, folder: str) -> DataFrame:
     return tables.work_orders(tables.read_table(spark, folder, tables.ORDER_EXPORT))
 
 
-def run_ingest_order_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The canonical work-order table (rows without a quantity are set aside)."""
-    valid, _rejected = tables.canonical_work_orders(tables.read_table(spark, folder, tables.ORDER_EXPORT))
-    return valid
+def run_ingest_order_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The canonical work-order table, written to ``out``/table; rows without a quantity go to ``out``/rejected."""
+    out = sinks.output_folder(spark, out, "work-orders")
+    table, _rejected = write_work_order_table(spark, folder, f"{out}/table", f"{out}/rejected")
+    return spark.read.parquet(table)
 
 
 def write_work_order_table(spark: SparkSession, folder: str, target: str, quarantine: str) -> tuple[str, str]:

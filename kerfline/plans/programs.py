@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerfline.functions.keys import key_form, nest_name, qty_or_zero
-from kerfline.sources import tables
+from kerfline.sources import sinks, tables
 
 
 def in_process_names(in_process: DataFrame) -> DataFrame:
@@ -40,16 +40,19 @@ def split_in_process(demand: DataFrame, in_process: DataFrame, nest_programs: Da
     return free, blocked
 
 
-def run_split_in_process(spark: SparkSession, folder: str) -> DataFrame:
+def run_split_in_process(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Demand free to confirm, written to ``out``/table; what blocks the rest goes to ``out``/blocked."""
     demand = tables.read_table(spark, folder, tables.DEMAND_EXPORT).select(
         "row_no", "order_no", key_form("part").alias("part"), "qty", "wbs", "plant"
     )
-    free, _blocked = split_in_process(
+    free, blocked = split_in_process(
         demand,
         tables.read_table(spark, folder, tables.IN_PROCESS),
         tables.read_table(spark, folder, tables.NEST_PROGRAMS),
     )
-    return free
+    out = sinks.output_folder(spark, out, "split-demand")
+    sinks.write_table(blocked, f"{out}/blocked")
+    return sinks.saved(free, f"{out}/table")
 
 
 def blocked_demand_by_machine(demand: DataFrame, in_process: DataFrame, nest_programs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerfline.functions.keys import is_confirmed_order, is_open_order, key_form, nest_name, qty_or_zero
 from kerfline.operators import burns as burn_ops
-from kerfline.sources import tables
+from kerfline.sources import sinks, tables
 from kerfline.sources.snapshots import write_snapshot
 
 # Plate material codes the stock-level report covers by default.
@@ -124,9 +124,11 @@ def patch_stock_history(stock_history: DataFrame, patches: DataFrame) -> DataFra
     )
 
 
-def run_patch_stock_history(spark: SparkSession, folder: str) -> DataFrame:
-    patches = program_patches(tables.read_table(spark, folder, tables.NEST_PROGRAMS))
-    return patch_stock_history(tables.read_table(spark, folder, tables.STOCK_HISTORY), patches)
+def run_patch_stock_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The patched stock history, written to ``out``/table."""
+    out = sinks.output_folder(spark, out, "stock-history")
+    patched = spark.read.parquet(write_stock_history_snapshot(spark, folder, f"{out}/table"))
+    return patched.select("hist_id", F.col("source").cast("string").alias("source"), "program", "heat_no", "bin_no")
 
 
 def write_stock_history_snapshot(spark: SparkSession, folder: str, target: str) -> str:
@@ -135,8 +137,9 @@ def write_stock_history_snapshot(spark: SparkSession, folder: str, target: str)
     The snapshot is partitioned by ``source`` so the history and archive halves
     can be swapped in separately.
     """
+    patches = program_patches(tables.read_table(spark, folder, tables.NEST_PROGRAMS))
     return write_snapshot(
-        run_patch_stock_history(spark, folder),
+        patch_stock_history(tables.read_table(spark, folder, tables.STOCK_HISTORY), patches),
         target,
         inputs=(tables.table_path(folder, tables.STOCK_HISTORY),),
         partition_by=("source",),

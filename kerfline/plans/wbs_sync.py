@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerfline.functions.keys import key_form, truncated_qty
 from kerfline.operators import orders as order_ops
 from kerfline.operators import wbs_map as map_ops
-from kerfline.sources import tables
+from kerfline.sources import sinks, tables
 from kerfline.sources.snapshots import write_snapshot
 
 
@@ -31,15 +31,17 @@ def run_diff_wbs_map(spark: SparkSession, folder: str) -> DataFrame:
     return map_ops.diff_wbs_map(orders, tables.read_table(spark, folder, tables.WBS_MAP))
 
 
-def run_sync_wbs_map(spark: SparkSession, folder: str) -> DataFrame:
-    """The next snapshot of the part-to-WBS table (to be written beside, not over, the input)."""
-    orders = plate_work_orders(tables.read_table(spark, folder, tables.ORDER_EXPORT))
-    return map_ops.apply_wbs_diff(orders, tables.read_table(spark, folder, tables.WBS_MAP))
+def run_sync_wbs_map(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The next snapshot of the part-to-WBS table, written to ``out``/table."""
+    out = sinks.output_folder(spark, out, "wbs-map")
+    return spark.read.parquet(write_wbs_map_snapshot(spark, folder, f"{out}/table"))
 
 
 def write_wbs_map_snapshot(spark: SparkSession, folder: str, target: str) -> str:
     """Compute the next snapshot of the part-to-WBS table and write it to ``target``."""
-    return write_snapshot(run_sync_wbs_map(spark, folder), target, inputs=(tables.table_path(folder, tables.WBS_MAP),))
+    orders = plate_work_orders(tables.read_table(spark, folder, tables.ORDER_EXPORT))
+    following = map_ops.apply_wbs_diff(orders, tables.read_table(spark, folder, tables.WBS_MAP))
+    return write_snapshot(following, target, inputs=(tables.table_path(folder, tables.WBS_MAP),))
 
 
 def run_wbs_map_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerfline.session import scratch_folder
+
 # Confirmation files are picked up by name: Production_<yyyyMMddHHmmss>.ready.
 READY_PREFIX = "Production_"
 READY_SUFFIX = ".ready"
@@ -79,14 +81,15 @@ def write_report(
     df: DataFrame,
     path: str,
     header: Sequence[str] | None = None,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     order: Sequence[Column] = (),
 ) -> str:
     """Write ``df`` as a CSV report.
 
     ``header`` renames the columns in order and writes them as the first line
     of every part file; ``None`` writes no header.  ``mode`` is Spark's save
-    mode (``append`` for logs that grow run by run).  Nulls are empty cells.
+    mode (``append`` for logs that grow run by run); by default a target that
+    already exists is refused.  Nulls are empty cells.
     """
     out = df.orderBy(*order) if order else df
     if header is not None:
@@ -97,6 +100,16 @@ def write_report(
     return path
 
 
+def output_folder(spark: SparkSession, out: str | None, job: str) -> str:
+    """``out``, or else a new folder for this run of ``job`` under the shared checkpoint folder."""
+    return (out or scratch_folder(spark, job)).rstrip("/")
+
+
+def saved(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as a new Parquet table and read back, so that further outputs don't compute it again."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_table(df, path))
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a Parquet table; by default refuses a target that already exists."""
     writer = df.write.mode(mode)
