@@ -14,19 +14,27 @@ from kerfline.llm.common import staged
 
 # Starts only where a run of key characters does, so a very long word is read once.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+"
+# The name and equals sign of an unquoted assignment, not the padding of a value.
+ASSIGNED = "^.*=(?=[^=])"
 BLANKS = r"[ \t-\r]+"
+NEAR = 80
 WORD_DOCUMENTS = 5
 TRAINING_FINDINGS = 20_000
-FEATURES = ["length", "transitions", "letter_share", "coverage", "quoted", "path", "before", "before_that", "after"]
+FEATURES = ["length", "transitions", "letter_share", "coverage", "quoted", "path", "before", "before_that", "after", "lead"]
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """A row per word with 16 or more key characters, one of them a digit.
+    """A row per run of 16 or more key characters, one of them a digit.
 
-    doc_id, path, word_no (from 0), candidate, the words before, before_that and after
-    in lower case, and whether it is quoted.
+    doc_id, path, word_no (from 0), match_no (from 0 in each word), candidate, the words
+    before, before_that and after, the ``lead`` in the candidate's own word, and whether
+    the word is quoted.  The lead follows the candidate before it and goes up to the value,
+    so it ends with a name that is assigned without quotes.
+
+    Neighbours are in lower case, with their ``NEAR`` characters next to the candidate: a
+    word may hold many candidates and lie beside another long one.
     """
-    near = lambda words, i: F.coalesce(F.lower(F.get(words, i)), F.lit(""))
+    word = lambda i: F.coalesce(F.lower(F.get("words", i)), F.lit(""))
     words = docs.filter(F.col("text").rlike(CANDIDATE)).select(
         F.col("doc_id").cast("long"), F.col(path).alias("path"), F.filter(F.split("text", BLANKS), lambda w: w != "").alias("words")
     )
@@ -35,14 +43,20 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         "places",
         lambda i: F.struct(
             i.alias("word_no"),
-            F.regexp_extract(F.get("words", i), CANDIDATE, 0).alias("candidate"),
-            near("words", i - 1).alias("before"),
-            near("words", i - 2).alias("before_that"),
-            near("words", i + 1).alias("after"),
+            F.get("words", i).alias("word"),
+            F.right(word(i - 1), F.lit(NEAR)).alias("before"),
+            F.right(word(i - 2), F.lit(NEAR)).alias("before_that"),
+            F.left(word(i + 1), F.lit(NEAR)).alias("after"),
             F.get("words", i).rlike("[\"'`]").cast("double").alias("quoted"),
         ),
     )
-    return places.select("doc_id", F.coalesce("path", F.lit("")).alias("path"), F.explode(found).alias("found")).select("doc_id", "path", "found.*")
+    found = places.select("doc_id", F.coalesce("path", F.lit("")).alias("path"), F.explode(found).alias("found")).select("doc_id", "path", "found.*")
+    matches = F.arrays_zip(F.regexp_extract_all("word", F.lit(CANDIDATE), 0).alias("candidate"), F.split("word", CANDIDATE).alias("gap"))
+    # The gap after the last candidate has none of its own.
+    matches = F.filter(matches, lambda m: m["candidate"].isNotNull())
+    each = found.select("*", F.posexplode(matches).alias("match_no", "match")).select("*", "match.*")
+    lead = F.lower(F.concat("gap", F.regexp_extract("candidate", ASSIGNED, 0)))
+    return each.withColumn("lead", F.right(lead, F.lit(NEAR))).drop("word", "match", "gap")
 
 
 def dictionary(docs: DataFrame, least_documents: int = WORD_DOCUMENTS) -> DataFrame:
@@ -75,7 +89,7 @@ def trained_forest(labelled: DataFrame, most_findings: int = TRAINING_FINDINGS,
     hold both labels.
     """
     rows = labelled.filter("label in (0, 1)").withColumn("label", F.col("label").cast("double"))
-    rows = staged(rows.orderBy(F.xxhash64("candidate", "before", "doc_id", "word_no")).limit(most_findings), "findings")
+    rows = staged(rows.orderBy(F.xxhash64("candidate", "before", "doc_id", "word_no", "match_no")).limit(most_findings), "findings")
     if rows.select("label").distinct().count() < 2:
         return None
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=512)
@@ -87,7 +101,7 @@ def secrets(docs: DataFrame, labelled: DataFrame, path: str = "source") -> DataF
     """Every candidate of the documents with its chance of being a secret.
 
     ``labelled`` holds reviewed findings: the columns of ``candidates`` and a ``label``.
-    Returns doc_id, path, word_no, candidate, probability and is_secret (0.5 or more).
+    Returns doc_id, path, word_no, match_no, candidate, probability and is_secret (0.5 or more).
     Without labels of both kinds nothing can be removed: the probability is null and
     every candidate counts as a secret.
 
@@ -102,6 +116,5 @@ def secrets(docs: DataFrame, labelled: DataFrame, path: str = "source") -> DataF
     else:
         scored = forest.transform(found).withColumn("chance", vector_to_array("probability")[1]).drop("probability")
         scored = scored.withColumnRenamed("chance", "probability")
-    return scored.select(
-        "doc_id", "path", "word_no", "candidate", "probability", (F.coalesce("probability", F.lit(1.0)) >= 0.5).alias("is_secret")
-    )
+    is_secret = F.coalesce("probability", F.lit(1.0)) >= 0.5
+    return scored.select("doc_id", "path", "word_no", "match_no", "candidate", "probability", is_secret.alias("is_secret"))

@@ -158,6 +158,25 @@ def test_secret_forest_removes_look_alikes(spark):
     assert secrets.secrets(docs, labelled.limit(0)).filter("is_secret").count() == 240
 
 
+def test_every_key_of_a_word_is_a_candidate(spark):
+    # Made up: keys in minified JSON, a dotted token and a query string.
+    keys = ["ID" + "0a" * 10, "AKIA" + "1b" * 10, "eyJ" + "2c" * 10, "eyJ" + "3d" * 10, "sig" + "4e" * 10]
+    texts = [f'{{"id":"{keys[0]}","secret":"{keys[1]}"}}', f"bearer {'.'.join(keys[2:])} end", f"http://a/?Key={keys[0]}&b={keys[1]}=="]
+    docs = documents(spark, texts)
+    found = secrets.candidates(docs)
+    rows = {(r.doc_id, r.word_no, r.match_no): (r.candidate, r.lead) for r in found.collect()}
+    assert rows == {
+        (0, 0, 0): (keys[0], '{"id":"'),
+        (0, 0, 1): (keys[1], '","secret":"'),
+        (1, 1, 0): (keys[2], ""),
+        (1, 1, 1): (keys[3], "."),
+        (1, 1, 2): (keys[4], "."),
+        (2, 0, 0): (f"Key={keys[0]}", "http://a/?key="),
+        (2, 0, 1): (f"b={keys[1]}==", "&b="),
+    }
+    assert secrets.secrets(docs, found.withColumn("label", F.lit(1))).count() == 7
+
+
 def test_toxicity_on_held_out_documents(spark):
     # Made up: nonsense words stand for insults.
     insults = ["grubblewort", "snorkfane", "blatherpox", "mudwhistle", "dregmonger", "sloptrickle", "vexgoblin", "crudlefist"]
