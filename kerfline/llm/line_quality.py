@@ -10,7 +10,6 @@ from kerfline.llm.common import staged
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 LINE_DOCUMENTS = 20
-LINE_SHARE = 0.05
 MOST_REMOVED = 0.5
 
 BLANKS = r"[ \t-\r]+"
@@ -72,18 +71,15 @@ def word_rules(docs: DataFrame, host: str) -> DataFrame:
     )
 
 
-def frequent_lines(rules: DataFrame, least_documents: int = LINE_DOCUMENTS, least_share: float = LINE_SHARE) -> DataFrame:
-    """host and key of lines in over ``least_documents`` documents and over ``least_share`` of a host's.
+def frequent_lines(rules: DataFrame, least_documents: int = LINE_DOCUMENTS) -> DataFrame:
+    """host and key of lines in over ``least_documents`` documents of a host, however large it is.
 
     Exact copies of a text are one document.
     """
     texts = rules.groupBy("host", "text_key").agg(F.first("lines").alias("lines"))
-    texts = staged(texts.select("host", F.array_distinct(F.transform("lines", lambda x: x["key"])).alias("keys")), "texts")
-    hosts = texts.groupBy("host").agg(F.count("*").alias("documents"))
-    lines = texts.select("host", F.explode("keys").alias("key")).groupBy("host", "key").agg(F.count("*").alias("found_in"))
-    lines = lines.filter(F.col("found_in") > least_documents)
-    found = lines.alias("l").join(hosts.alias("h"), F.col("l.host").eqNullSafe(F.col("h.host")))
-    return staged(found.filter(F.col("found_in") > least_share * F.col("documents")).select("l.host", "key"), "frequent")
+    keys = F.array_distinct(F.transform("lines", lambda x: x["key"]))
+    lines = texts.select("host", F.explode(keys).alias("key")).groupBy("host", "key").agg(F.count("*").alias("found_in"))
+    return staged(lines.filter(F.col("found_in") > least_documents).select("host", "key"), "frequent")
 
 
 def quality(
@@ -92,7 +88,6 @@ def quality(
     least_words: int = LEAST_WORDS,
     most_repeated: int = MOST_REPEATED_PERCENT,
     least_documents: int = LINE_DOCUMENTS,
-    least_share: float = LINE_SHARE,
     most_removed: float = MOST_REMOVED,
 ) -> DataFrame:
     """Word counts, ``removed`` line keys and the verdict ``kept`` for every document.
@@ -105,7 +100,7 @@ def quality(
     verdicts, and an empty table gives no rows.  Only doc_id, text and the host are read.
     """
     rules = staged(word_rules(docs, host), "rules")
-    frequent = frequent_lines(rules, least_documents, least_share)
+    frequent = frequent_lines(rules, least_documents)
     lines = rules.select("doc_id", "text_key", "host", F.posexplode("lines").alias("line_no", "line"))
     found = lines.alias("l").join(
         frequent.alias("f"), (F.col("line.key") == F.col("key")) & F.col("l.host").eqNullSafe(F.col("f.host")), "left_semi"

@@ -136,6 +136,15 @@ def test_quality_counts_and_shared_lines(spark):
     assert lines.select(line_quality.without_lines(F.col("text"), F.array(key))).first()[0] == "news"
 
 
+def test_shared_lines_count_alike_in_large_and_small_hosts(spark):
+    menu = "home about contact imprint " * 20
+    page = lambda i: f"{menu}\n{prose(i, 10)}"
+    large = documents(spark, [page(i) if i < 30 else prose(i, 60) for i in range(700)], "large")
+    small = documents(spark, [page(i) for i in range(20)], "small").withColumn("doc_id", F.col("doc_id") + 1000)
+    rows = line_quality.quality(large.unionByName(small), most_repeated=100).collect()
+    assert {r.doc_id for r in rows if not r.kept} == set(range(30))
+
+
 def test_mix_reaches_the_target_weights(spark):
     docs = documents(spark, [prose(i, 30) for i in range(3000)], "large").unionByName(documents(spark, [prose(i, 30) for i in range(600)], "small"))
     weights = spark.createDataFrame([("large", 1.0), ("small", 1.0), ("absent", 5.0)], "source string, weight double").filter("source <> 'absent'")
