@@ -26,6 +26,18 @@ _NUMBERED = re.compile(r"[0-9@]")
 _WORD = re.compile(r"[^\s]+")
 _EDGE = "\"'()[]{}<>,;:!?|#*$%&."
 
+# Numbers in groups, such as 030 1234567, are one identifier up to this length.
+_GROUPS = re.compile(r"[0-9][0-9()./ -]*")
+_LONGEST_NUMBER = 20
+
+# What words of a kind look like that lack its fixed format; dates are no phone numbers.
+SHAPES = {
+    "email": "^[@A-Za-z]",
+    "ip": r"^([0-9]+(\.[0-9]+){3}|[0-9A-Fa-f]*(:[0-9A-Fa-f]*){3,})$",
+    "card": "^[0-9]([ -]?[0-9]){11,18}$",
+    "phone": r"^(?![0-9]{4}-[0-9]{2}-[0-9]{2}$|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{2,4}$)([0-9][ ()./-]*){5,15}$",
+}
+
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 _MENTIONS = "array<struct<start:int,end:int,instance:string,pattern:string,kind:string>>"
 
@@ -82,7 +94,11 @@ def mentions(text: str, spans: list[tuple[str, int, int]]) -> list[tuple]:
         while place < len(taken) and taken[place][1] <= start:
             place += 1
         if start < end and (place == len(taken) or taken[place][0] >= end):
-            found.append((start, end, None))
+            first = found[-1][0] if found and text[found[-1][1] : start] in (" ", ") ", " (") else start
+            grouped = first < start and end - first <= _LONGEST_NUMBER and _GROUPS.fullmatch(text, first, end)
+            if grouped:
+                found.pop()
+            found.append((first if grouped else start, end, None))
     rows = []
     for start, end, kind in [*found, *taken]:
         line = text.rfind("\n", max(0, start - 80), start) + 1
@@ -99,26 +115,50 @@ def confident_patterns(
 
     ``edges`` is the graph of patterns and the instances seen with them.  Instances of
     a fixed format start at confidence 1 for their kind.  A pattern's confidence is the
-    mean over its distinct instances, and an instance's the chance that not all its
-    confident patterns are wrong; both are computed ``rounds`` times.  A pattern needs
-    ``least_instances`` distinct instances of a fixed format, so that copies of a text
-    prove nothing.
+    share of its kind among the distinct instances that speak for or against it: against
+    it are those of other kinds and unknown ones of another shape (see ``SHAPES``).  Other
+    unknown instances are what is to be learned and do not count.  An instance's confidence
+    is the chance that not all its confident patterns are wrong; only instances of their
+    kind's shape teach further patterns.  Both are computed ``rounds`` times.
+
+    A pattern needs ``least_instances`` distinct instances that are known with
+    ``least_confidence``, so that copies of a text prove nothing.
     """
+    unlike = lambda kind: (~F.col("instance").rlike(SHAPES[kind])).cast("long")
     graph = staged(edges.select("pattern", "instance", "kind").distinct(), "graph")
-    seeds = graph.filter("kind is not null").select("instance", "kind").distinct().withColumn("sure", F.lit(1.0))
-    sizes = graph.groupBy("pattern").agg(F.count_distinct("instance").alias("instances"))
-    seeded = graph.filter("kind is not null").groupBy("pattern", "kind").agg(F.count_distinct("instance").alias("seeds"))
-    able = staged(seeded.filter(F.col("seeds") >= least_instances).join(sizes, "pattern"), "able")
-    links = staged(graph.select("pattern", "instance").distinct().join(able.select("pattern").distinct(), "pattern", "left_semi"), "links")
-    known = staged(seeds, "seeds")
-    found = able.select("pattern", "kind").limit(0)
+    seeds = graph.filter("kind is not null").groupBy("instance").agg(*[F.max((F.col("kind") == k).cast("double")).alias(k) for k in KINDS])
+    seeds = staged(seeds, "seeds")
+    links = graph.select("pattern", "instance").distinct()
+    sizes = links.groupBy("pattern").agg(F.count("*").alias("instances"), *[F.sum(unlike(k)).alias(f"unlike_{k}") for k in KINDS])
+    sizes = staged(sizes.filter(F.col("instances") >= least_instances), "sizes")
+    links = staged(links.join(sizes.select("pattern"), "pattern", "left_semi"), "links")
+    known = seeds
+    found = sizes.select("pattern", F.lit("").alias("kind")).limit(0)
     for _ in range(rounds):
-        sums = links.join(known, "instance").groupBy("pattern", "kind").agg(F.sum("sure").alias("sure"))
-        scored = able.join(sums, ["pattern", "kind"]).withColumn("confidence", F.col("sure") / F.col("instances"))
-        found = staged(scored.filter(F.col("confidence") >= least_confidence).select("pattern", "kind", "confidence"), "patterns")
-        doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-9)))))
-        learned = links.join(found, "pattern").groupBy("instance", "kind").agg((1 - doubt).alias("sure"))
-        known = staged(seeds.unionByName(learned).groupBy("instance", "kind").agg(F.max("sure").alias("sure")), "known")
+        sums = []
+        for k in KINDS:
+            sums.append(F.sum(k).alias(f"sure_{k}"))
+            sums.append(F.sum((F.col(k) >= least_confidence).cast("long")).alias(f"known_{k}"))
+            # Known instances count by their kind, no longer by their shape.
+            sums.append(F.sum((F.col(k) == 0).cast("long") - unlike(k)).alias(f"other_{k}"))
+        scores = [
+            F.struct(
+                F.lit(k).alias("kind"),
+                F.col(f"known_{k}").alias("known"),
+                (F.col(f"sure_{k}") / (F.col(f"sure_{k}") + F.col(f"unlike_{k}") + F.col(f"other_{k}"))).alias("confidence"),
+            )
+            for k in KINDS
+        ]
+        scored = links.join(known, "instance").groupBy("pattern").agg(*sums).join(sizes, "pattern")
+        scored = scored.select("pattern", F.explode(F.array(*scores)).alias("score")).select("pattern", "score.*")
+        found = staged(scored.filter((F.col("known") >= least_instances) & (F.col("confidence") >= least_confidence)), "patterns")
+        doubt = F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-9)))
+        taught = lambda k: (F.col("kind") == k) & (unlike(k) == 0)
+        learned = links.join(found, "pattern").groupBy("instance").agg(
+            *[(1 - F.exp(F.sum(F.when(taught(k), doubt).otherwise(0.0)))).alias(k) for k in KINDS]
+        )
+        learned = learned.filter(F.greatest(*KINDS) > 0).join(seeds, "instance", "left_anti")
+        known = staged(seeds.unionByName(learned), "known")
     return found.select("pattern", "kind")
 
 

@@ -124,6 +124,20 @@ def test_personal_data_is_found_by_format_and_by_context(spark):
     assert clean[0] is None and clean[len(texts) - 2] == "please write to <EMAIL> today"
 
 
+def test_unseen_identifiers_are_learned_and_open_new_contexts(spark):
+    # Made up: national numbers among international ones, then beside a context of their own.
+    national = [f"0{30 + i} {5550100 + 37 * i}" for i in range(40)]
+    texts = [f"{prose(i, 3)} call me on +1 201 555 {1000 + i} today" for i in range(40)]
+    texts += [f"{prose(i, 3)} call me on {number} today" for i, number in enumerate(national[:30])]
+    texts += [f"{prose(i, 3)} office line is {number} now" for i, number in enumerate(national[20:])]
+    # Mostly years: another shape, so the context is not one of phone numbers.
+    texts += [f"{prose(i, 3)} back in about {year} then" for i, year in enumerate([*range(1990, 2020), *(f"+1 201 555 {i}" for i in range(2000, 2010))])]
+    clean = {r.doc_id: r.text for r in personal_data.redacted(documents(spark, texts)).collect()}
+    assert all(clean[i].endswith("call me on <PHONE> today") for i in range(70))
+    assert all(clean[i].endswith("office line is <PHONE> now") for i in range(70, 90))
+    assert all(clean[i] == texts[i] for i in range(90, 120))
+
+
 def test_quality_counts_and_shared_lines(spark):
     menu = "home about contact imprint " * 20
     texts = [*ODD_TEXTS, *(f"{menu}\n{prose(i, 60)}" for i in range(30)), *(f"{prose(100 + i, 10)}\n{menu}{i % 2}" for i in range(60))]
