@@ -29,6 +29,7 @@ _EDGE = "\"'()[]{}<>,;:!?|#*$%&."
 # Numbers in groups, such as 030 1234567, are one identifier up to this length.
 _GROUPS = re.compile(r"[0-9][0-9()./ -]*")
 _LONGEST_NUMBER = 20
+_LINE_START = "\n"
 
 # What words of a kind look like that lack its fixed format; dates are no phone numbers.
 SHAPES = {
@@ -79,8 +80,8 @@ def mentions(text: str, spans: list[tuple[str, int, int]]) -> list[tuple]:
     """Everything that may be an identifier, with the two words before it.
 
     start, end, instance, pattern and kind: each fixed span, and each other word with a
-    digit or an @ (then the kind is null).  Without two words before it on its line
-    it has no pattern and is left out.
+    digit or an @ (then the kind is null).  Where its line has fewer words before it, marks of
+    the line's start stand for them.
     """
     if not _NUMBERED.search(text):
         return []
@@ -101,10 +102,11 @@ def mentions(text: str, spans: list[tuple[str, int, int]]) -> list[tuple]:
             found.append((first if grouped else start, end, None))
     rows = []
     for start, end, kind in [*found, *taken]:
-        line = text.rfind("\n", max(0, start - 80), start) + 1
-        before = text[max(line, start - 80) : start].lower().split()[-2:]
-        if len(before) == 2:
-            rows.append((start, end, text[start:end], " ".join(before), kind))
+        reach = max(0, start - 80)
+        line = text.rfind("\n", reach, start) + 1
+        mark = _LINE_START if line or not reach else ""
+        before = [mark, mark, *text[max(line, reach) : start].lower().split()][-2:]
+        rows.append((start, end, text[start:end], " ".join(before), kind))
     return rows
 
 

@@ -138,6 +138,15 @@ def test_unseen_identifiers_are_learned_and_open_new_contexts(spark):
     assert all(clean[i] == texts[i] for i in range(90, 120))
 
 
+def test_identifiers_near_a_line_start_have_a_context(spark):
+    # Made up: a form with one number a line, and lines that are an address alone.
+    texts = [f"{prose(i, 3)}\nPhone: +1 201 555 {1000 + i}\nuser{i}@example.com" for i in range(20)]
+    texts += ["Phone: 555-0100\nand more", f"{prose(1, 3)}\n@account77"]
+    clean = {r.doc_id: r.text for r in personal_data.redacted(documents(spark, texts)).collect()}
+    assert clean[20] == "Phone: <PHONE>\nand more"
+    assert clean[21] == f"{prose(1, 3)}\n<EMAIL>"
+
+
 def test_quality_counts_and_shared_lines(spark):
     menu = "home about contact imprint " * 20
     texts = [*ODD_TEXTS, *(f"{menu}\n{prose(i, 60)}" for i in range(30)), *(f"{prose(100 + i, 10)}\n{menu}{i % 2}" for i in range(60))]
