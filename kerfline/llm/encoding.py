@@ -45,8 +45,8 @@ class TextEncoder:
     """Encodes texts with the vocabulary of a ``tokenizers`` byte-level BPE file.
 
     Ids are packed as little-endian unsigned 32-bit integers.  Strings of special
-    tokens in a text are ordinary text.  ``size`` is the first id that the
-    vocabulary does not use.
+    tokens in a text are ordinary text to ``encode``; ``encode_special`` gives them
+    their ids.  ``size`` is the first id that the vocabulary does not use.
     """
 
     def __init__(self, path: str):
@@ -60,12 +60,20 @@ class TextEncoder:
         self.size = max(*special, *ranks.values()) + 1 if special else max(ranks.values()) + 1
         self._core = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._words = _WordCache(self._core.encode_ordinary)
+        self._special = {t["content"]: array("I", [t["id"]]).tobytes() for t in spec["added_tokens"]}
+        self._cuts = re.compile("|".join(f"({re.escape(s)})" for s in sorted(self._special, key=len, reverse=True)) or "(?!)")
 
     def encode(self, text: str) -> bytes:
         if _OTHER_BLANKS.search(text):
             return array("I", self._core.encode_ordinary(text)).tobytes()
         return b"".join(map(self._words.__getitem__, _WORDS.findall(text)))
 
+    def encode_special(self, text: str) -> bytes:
+        if not any(s in text for s in self._special):
+            return self.encode(text)
+        parts = filter(None, self._cuts.split(text))
+        return b"".join(self._special.get(part) or self.encode(part) for part in parts)
+
     def decode(self, packed: bytes) -> str:
         return self._core.decode_bytes(array("I", packed)).decode("utf-8")
 

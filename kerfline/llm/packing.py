@@ -126,7 +126,7 @@ def pack_documents(
     Returns a row per piece: doc_id, piece, start, length, tokens (its ids as
     little-endian unsigned 32-bit integers), sequence_id and offset.  Each text is
     followed by ``end_id``.  Documents longer than a sequence are cut, all others
-    stay whole.
+    stay whole.  Strings of special tokens in a text become these tokens' ids.
 
     Every task packs the documents it reads as they come, with no shuffle.  The few
     sequences it could not fill meet those of other tasks and are packed again,
@@ -140,7 +140,7 @@ def pack_documents(
     """
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode
+        encode = encoder(vocabulary).encode_special
         end = end_id.to_bytes(4, "little")
 
         def rows() -> Iterator[tuple]:

@@ -64,7 +64,8 @@ def fixed_spans(text: str) -> list[tuple[str, int, int]]:
                 found.append(("email", start, match.end()))
                 after = match.end()
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             found.append(("ip", *match.span()))
     for match in _CARD.finditer(text):
         digits = match[0].replace(" ", "").replace("-", "")
@@ -124,7 +125,9 @@ def confident_patterns(
     kind's shape teach further patterns.  Both are computed ``rounds`` times.
 
     A pattern needs ``least_instances`` distinct instances that are known with
-    ``least_confidence``, so that copies of a text prove nothing.
+    ``least_confidence``, so that copies of a text prove nothing.  These must also be at
+    least half of all its distinct instances: a common context in which a few addresses
+    occur says nothing of the other words in it.
     """
     unlike = lambda kind: (~F.col("instance").rlike(SHAPES[kind])).cast("long")
     graph = staged(edges.select("pattern", "instance", "kind").distinct(), "graph")
@@ -152,8 +155,9 @@ def confident_patterns(
             for k in KINDS
         ]
         scored = links.join(known, "instance").groupBy("pattern").agg(*sums).join(sizes, "pattern")
-        scored = scored.select("pattern", F.explode(F.array(*scores)).alias("score")).select("pattern", "score.*")
-        found = staged(scored.filter((F.col("known") >= least_instances) & (F.col("confidence") >= least_confidence)), "patterns")
+        scored = scored.select("pattern", "instances", F.explode(F.array(*scores)).alias("score")).select("pattern", "instances", "score.*")
+        found = scored.filter((F.col("known") >= least_instances) & (F.col("confidence") >= least_confidence) & (2 * F.col("known") >= F.col("instances")))
+        found = staged(found, "patterns")
         doubt = F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-9)))
         taught = lambda k: (F.col("kind") == k) & (unlike(k) == 0)
         learned = links.join(found, "pattern").groupBy("instance").agg(
@@ -165,15 +169,15 @@ def confident_patterns(
 
 
 def personal_data(docs: DataFrame, rounds: int = ROUNDS, least_confidence: float = LEAST_CONFIDENCE, least_instances: int = LEAST_INSTANCES) -> DataFrame:
-    """doc_id, fixed and learned: the personal data of every whole text, as spans.
+    """doc_id, text_key, fixed and learned: the personal data of every whole text, as spans.
 
     ``fixed`` holds what has one of the fixed formats, by kind and start.  ``learned`` holds
     further words with a digit or an @ that stand in a confident context (see
     ``confident_patterns``), by start.  Spans count code points; ends are exclusive.
 
-    Null and empty texts have no spans.  Repeated doc_ids share what was learned for them,
-    and null ones learn nothing.  An empty table gives no rows.  Only doc_id and text
-    are read.
+    Null and empty texts have no spans.  ``text_key`` is the text's hash: with the doc_id,
+    which may be null or repeated, it tells which text the spans belong to.  Repeated rows
+    have the same spans.  An empty table gives no rows.  Only doc_id and text are read.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,26 +186,26 @@ def personal_data(docs: DataFrame, rounds: int = ROUNDS, least_confidence: float
         names = [name for name, _ in mention]
         for batch in batches:
             fixed, seen = [], []
-            for text in batch.column(1):
+            for text in batch.column(2):
                 text = text.as_py() or ""
                 spans = fixed_spans(text)
                 fixed.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
                 seen.append([dict(zip(names, row)) for row in mentions(text, spans)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(fixed, span), pa.array(seen, pa.list_(pa.struct(mention)))], ["doc_id", "fixed", "mentions"]
+                [*batch.columns[:2], pa.array(fixed, span), pa.array(seen, pa.list_(pa.struct(mention)))], ["doc_id", "text_key", "fixed", "mentions"]
             )
 
-    plain = docs.select(F.col("doc_id").cast("long"), "text")
-    scanned = staged(plain.mapInArrow(scan, f"doc_id long, fixed {_SPANS}, mentions {_MENTIONS}"), "mentions")
-    edges = scanned.filter(F.size("mentions") > 0).select("doc_id", F.explode("mentions").alias("m")).select("doc_id", "m.*")
+    plain = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+    scanned = staged(plain.mapInArrow(scan, f"doc_id long, text_key long, fixed {_SPANS}, mentions {_MENTIONS}"), "mentions")
+    edges = scanned.filter(F.size("mentions") > 0).select("doc_id", "text_key", F.explode("mentions").alias("m")).select("doc_id", "text_key", "m.*")
     patterns = confident_patterns(edges, rounds, least_confidence, least_instances)
     fresh = edges.filter("kind is null").drop("kind").join(patterns, "pattern")
     spans = F.array_sort(F.collect_set(F.struct("start", "end", "kind")))
-    learned = staged(fresh.filter("doc_id is not null").groupBy("doc_id").agg(spans.alias("learned")), "learned")
-    learned = learned.withColumn("learned", F.transform("learned", lambda s: F.struct(s["kind"], s["start"], s["end"])).cast(_SPANS))
-    return scanned.select("doc_id", "fixed").join(learned, "doc_id", "left").withColumn(
-        "learned", F.coalesce("learned", F.array().cast(_SPANS))
-    )
+    learned = staged(fresh.groupBy("doc_id", "text_key").agg(spans.alias("learned")), "learned")
+    spans = F.transform("learned", lambda s: F.struct(s["kind"], s["start"], s["end"])).cast(_SPANS)
+    learned = learned.select(F.col("doc_id").alias("for_id"), F.col("text_key").alias("for_key"), spans.alias("learned"))
+    joined = scanned.join(learned, F.col("doc_id").eqNullSafe(F.col("for_id")) & (F.col("text_key") == F.col("for_key")), "left")
+    return joined.select("doc_id", "text_key", "fixed", F.coalesce("learned", F.array().cast(_SPANS)).alias("learned"))
 
 
 def redacted(docs: DataFrame) -> DataFrame:
@@ -209,7 +213,7 @@ def redacted(docs: DataFrame) -> DataFrame:
 
     Columns are those of ``docs``; null texts stay null.
     """
-    found = personal_data(docs).select("doc_id", "learned").filter(F.size("learned") > 0).dropDuplicates(["doc_id"])
+    found = personal_data(docs).drop("fixed").filter(F.size("learned") > 0).dropDuplicates(["doc_id", "text_key"])
 
     @F.pandas_udf("string")
     def redact(texts, learned):
@@ -228,8 +232,9 @@ def redacted(docs: DataFrame) -> DataFrame:
 
         return pd.Series([one(t, m) for t, m in zip(texts, learned)], dtype=object)
 
-    learned = staged(found.select(F.col("doc_id").alias("__learned_for"), F.col("learned").alias("__learned")), "learned")
-    joined = docs.join(learned, F.col("doc_id") == F.col("__learned_for"), "left")
+    learned = staged(found.toDF("__for_id", "__for_key", "__learned"), "learned")
+    same_text = F.col("doc_id").eqNullSafe(F.col("__for_id")) & (F.xxhash64("text") == F.col("__for_key"))
+    joined = docs.join(learned, same_text, "left")
     return joined.withColumn("text", redact("text", "__learned")).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

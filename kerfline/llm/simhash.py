@@ -40,14 +40,18 @@ def fingerprint(text: str, words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (a signed long) of every whole text; a null text has no word."""
+    """doc_id and fingerprint (a signed long) of every whole text; a null text has no word.
+
+    A column text_key, if there is one, is passed on.
+    """
+    kept = [c for c in ("text_key",) if c in docs.columns]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(text.as_py() or "", words) for text in batch.column(1)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            found = np.array([fingerprint(text.as_py() or "", words) for text in batch.column(len(kept) + 1)], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found.view(np.int64))], ["doc_id", *kept, "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), *kept, "text").mapInArrow(run, f"doc_id long, {''.join(f'{c} long, ' for c in kept)}fingerprint long")
 
 
 def trie_links(paths: np.ndarray, starts: np.ndarray, most_bits: int, frontier: int = FRONTIER_PAIRS) -> tuple[np.ndarray, np.ndarray]:
@@ -192,11 +196,21 @@ def run_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def one_per_group(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """The documents with one of each group of near copies: that with the smallest doc_id.
 
-    Repeated rows of a kept document count once.  Rows without a doc_id cannot be told
-    apart and all stay.  Columns are those of ``docs``.
+    Documents are told apart by doc_id and text, so unlike texts under one id all stay,
+    and equal rows count once.  A null doc_id counts as the largest, a null text as
+    empty.  An empty table gives no rows.  Columns are those of ``docs``.
     """
-    found = near_duplicates(docs, words, most_bits)
-    kept = staged(found.filter("doc_id <=> component_id").groupBy("doc_id").agg(F.count("*").alias("copies")), "kept")
-    once = docs.join(kept.filter("copies = 1").select("doc_id"), "doc_id", "left_semi")
-    repeated = docs.join(kept.filter("copies > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(repeated).unionByName(docs.filter("doc_id is null"))
+    text_key = F.xxhash64("text")
+    marked = fingerprints(docs.select("doc_id", text_key.alias("text_key"), "text"), words)
+    copies = marked.groupBy("fingerprint", "doc_id", "text_key").agg(F.count("*").alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "copies")).alias("first")
+    values = staged(copies.groupBy("fingerprint").agg(first), "values")
+    parts = connected_components(near_fingerprints(values.select(F.col("fingerprint").alias("node"), "fingerprint"), most_bits))
+    groups = values.join(parts, F.col("fingerprint") == F.col("node"), "left").groupBy(F.coalesce("component", "fingerprint"))
+    kept = staged(groups.agg(F.min("first").alias("first")).select("first.doc_id", "first.text_key", "first.copies"), "kept")
+
+    def chosen(which: str) -> DataFrame:
+        keys = kept.filter(which).select(F.col("doc_id").alias("__kept_id"), F.col("text_key").alias("__kept_key"))
+        return docs.join(keys, F.col("doc_id").eqNullSafe(F.col("__kept_id")) & (text_key == F.col("__kept_key")), "left_semi")
+
+    return chosen("copies = 1").unionByName(chosen("copies > 1").dropDuplicates(["doc_id", "text"]))

@@ -5,11 +5,13 @@ from __future__ import annotations
 import gzip
 import hashlib
 import json
+import re
 import struct
 import uuid
 import zipfile
 from base64 import b32encode
 from collections.abc import Iterator
+from math import ceil
 
 import pyarrow as pa
 import pyarrow.fs
@@ -21,6 +23,7 @@ from kerfline.session import scratch_folder
 
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 SPAN_BYTES = 8 << 20
+_CONTROLS = re.compile("[\x00-\x1f\x7f]")
 _RECORD = "record_id string, record_type string, target_uri string, refers_to string, payload binary, payload_bytes long, payload_digest string"
 
 
@@ -40,8 +43,10 @@ def record_bytes(record_id: str, uri: str, date: str, payload: bytes, refers_to:
     """A WARC record with its HTTP header; a revisit leaves the payload out.
 
     The HTTP header of either states the full payload's length, and the record
-    header its digest.
+    header its digest.  Control characters in the address are percent-encoded, as they
+    would end its header line.
     """
+    uri = _CONTROLS.sub(lambda c: f"%{ord(c[0]):02X}", uri)
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http if refers_to else http + payload
     head = [
@@ -61,24 +66,29 @@ def record_bytes(record_id: str, uri: str, date: str, payload: bytes, refers_to:
 
 
 def parsed_record(data: bytes) -> tuple:
-    """record_id, type, uri, refers_to, payload, full payload length and digest of a record."""
+    """record_id, type, uri, refers_to, payload, full payload length and digest of a record.
+
+    Not every writer states the length and digest.  They are then taken from the payload,
+    and are null for a revisit.  Only a stated SHA-1 is compared with the payload.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    refers_to = fields.get("WARC-Refers-To")
-    stated = next(int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:"))
-    full = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    if refers_to is None and (stated != len(payload) or full != digest(payload)):
-        raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
-    return (
-        fields["WARC-Record-ID"].strip("<>"),
-        fields["WARC-Type"],
-        fields["WARC-Target-URI"],
-        refers_to and refers_to.strip("<>"),
-        None if refers_to else payload,
-        stated,
-        full,
-    )
+    fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])}
+    http, _, payload = rest[: int(fields["content-length"])].partition(b"\r\n\r\n")
+    kind, refers_to = fields["warc-type"], fields.get("warc-refers-to")
+    algorithm, _, full = fields.get("warc-payload-digest", "").partition(":")
+    if not http.startswith(b"HTTP/"):  # such as the record that describes the archive
+        payload = rest[: int(fields["content-length"])]
+    if kind == "revisit":
+        lengths = (x.split(b":")[1] for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:"))
+        return _named(fields, refers_to, None, next((int(x) for x in lengths if x.strip().isdigit()), None), full or None)
+    if algorithm.lower() == "sha1" and full.upper() != digest(payload):
+        raise ValueError(f"damaged record {fields['warc-record-id']}")
+    return _named(fields, refers_to, payload, len(payload), digest(payload))
+
+
+def _named(fields: dict[str, str], refers_to: str | None, *rest) -> tuple:
+    uri = fields.get("warc-target-uri")
+    return fields["warc-record-id"].strip("<>"), fields["warc-type"], uri and uri.strip("<>"), refers_to and refers_to.strip("<>"), *rest
 
 
 def write_archives(records: DataFrame) -> DataFrame:
@@ -134,7 +144,10 @@ def stored_members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
 
 
 def record_places(packages: DataFrame) -> DataFrame:
-    """path, start and length of every record that the packages' indexes name."""
+    """path, start and length of every record that the packages' indexes name.
+
+    An index may be gzipped, and may name archives with or without their folder.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,11 +156,14 @@ def record_places(packages: DataFrame) -> DataFrame:
                 with system.open_input_file(inner) as file:
                     members = stored_members(file)
                     for name, (start, length) in members.items():
-                        if not name.startswith("indexes/"):
+                        if not name.startswith("indexes/") or not name.endswith((".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")):
                             continue
                         file.seek(start)
-                        lines = [json.loads(x[x.index(b"{") :]) for x in file.read(length).splitlines() if x.strip()]
-                        starts = [members[x["filename"]][0] + int(x["offset"]) for x in lines]
+                        data = file.read(length)
+                        data = gzip.decompress(data) if name.endswith(".gz") else data
+                        lines = [json.loads(x[x.index(b"{") :]) for x in data.splitlines() if b"{" in x and not x.startswith(b"!")]
+                        archives = [members.get(x["filename"]) or members["archive/" + x["filename"]] for x in lines]
+                        starts = [archive[0] + int(x["offset"]) for archive, x in zip(archives, lines)]
                         columns = [pa.array([path] * len(lines), pa.string()), pa.array(starts, pa.int64())]
                         lengths = pa.array([int(x["length"]) for x in lines], pa.int64())
                         yield pa.RecordBatch.from_arrays([*columns, lengths], ["path", "start", "length"])
@@ -159,7 +175,8 @@ def read_archives(packages: DataFrame, span_bytes: int = SPAN_BYTES) -> DataFram
     """The records of ZIP-packaged web archives, range-read in place.
 
     ``packages`` has a ``path`` or URI per package.  Tasks take spans of
-    ``span_bytes`` of a package, so one large package is read by many.  Returns
+    ``span_bytes`` of a package, so one large package is read by many; their number
+    follows from the size of all records.  Returns
     record_id, record_type, target_uri, refers_to, payload (null for a revisit),
     payload_bytes and payload_digest; both describe the full payload.  A package
     without an index has no known records; damaged records raise an error.
@@ -178,8 +195,9 @@ def read_archives(packages: DataFrame, span_bytes: int = SPAN_BYTES) -> DataFram
                     system, inner = _opened(path)
                     at, file = path, system.open_input_file(inner)
                 file.seek(start)
-                rows.append(parsed_record(gzip.decompress(file.read(length))))
-                held += rows[-1][5]
+                data = file.read(length)
+                rows.append(parsed_record(gzip.decompress(data) if data.startswith(b"\x1f\x8b") else data))
+                held += length + (rows[-1][5] or 0)
                 if held > 16 << 20:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
                     rows, held = [], 0
@@ -188,8 +206,9 @@ def read_archives(packages: DataFrame, span_bytes: int = SPAN_BYTES) -> DataFram
         if file:
             file.close()
 
-    places = record_places(packages)
-    spans = places.repartition("path", F.floor(F.col("start") / span_bytes)).sortWithinPartitions("path", "start")
+    places = staged(record_places(packages), "places")
+    tasks = ceil((places.agg(F.sum("length")).first()[0] or 1) / span_bytes)
+    spans = places.repartition(tasks, "path", F.floor(F.col("start") / span_bytes)).sortWithinPartitions("path", "start")
     return spans.mapInArrow(read, _RECORD)
 
 

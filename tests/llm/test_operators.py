@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -42,13 +43,19 @@ def test_encoder_equals_the_tokenizer():
         assert words.decode(packed) == text
 
 
+def test_special_tokens_get_their_ids_where_asked():
+    plain, words = Tokenizer.from_file(VOCABULARY), encoding.encoder(VOCABULARY)
+    for text in [*filter(None, ODD_TEXTS), "a <|endoftext|> b<|endoftext|><|endoftext|>", "<|endoftext"]:
+        assert np.frombuffer(words.encode_special(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_is_gapless_and_whole(spark):
     texts = [*ODD_TEXTS, *(prose(i, 5 + 7 * i) for i in range(60))]
     rows = packing.pack_documents(documents(spark, texts).repartition(4), VOCABULARY, capacity=128, repacked=10).collect()
     words = encoding.encoder(VOCABULARY)
     for i, text in enumerate(texts):
         pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
-        assert b"".join(r.tokens for r in pieces) == words.encode(text or "") + bytes(4)
+        assert b"".join(r.tokens for r in pieces) == words.encode_special(text or "") + bytes(4)
         assert all(r.length == 128 for r in pieces[1:])
     by_sequence = {}
     for r in rows:
@@ -83,6 +90,14 @@ def test_one_document_per_group_stays(spark):
     ids = sorted(r.doc_id for r in kept.collect())
     assert ids.count(9) == 1 and 10 not in ids and 12 in ids and 0 in ids and 1 not in ids
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+    assert simhash.one_per_group(docs.limit(0)).count() == 0
+
+
+def test_unlike_texts_under_one_id_all_stay(spark):
+    texts = [prose(i, 300) for i in range(4)]
+    rows = [(5, texts[0]), (5, texts[1]), (5, texts[1]), (7, texts[1] + " end"), (None, texts[2]), (None, texts[3]), (8, texts[3])]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(5, texts[0]), (5, texts[1]), (None, texts[2]), (8, texts[3])], key=repr)
 
 
 def test_near_vectors_match_brute_force(spark):
@@ -100,9 +115,29 @@ def test_near_vectors_match_brute_force(spark):
     assert all(found[1000 + i].n_links == 0 and found[1000 + i].component_id == 1000 + i for i in range(len(unlinked)))
 
 
-def test_archives_round_trip_with_zip64_directories(spark, monkeypatch):
+def test_archives_of_other_writers_are_read_in_parallel(spark, monkeypatch, tmp_path):
+    """A ZIP64 package with a gzipped index, bare file names, and records without lengths or digests."""
+    body = lambda i: b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + b"x" * i
+    head = lambda i: f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <r:{i}>\r\nContent-Length: {len(body(i))}\r\n\r\n".encode()
+    records = [gzip.compress(head(i) + body(i) + b"\r\n\r\n") for i in range(200)]
+    starts = np.cumsum([0, *map(len, records)])
+    lines = [f'com,a)/ 2026 {{"filename": "d.warc.gz", "offset": "{s}", "length": "{len(r)}"}}' for s, r in zip(starts, records)]
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 100)
-    pages = [(1, "http://a", "<p>é</p>"), (2, None, None), (3, "http://c", "<p>é</p>"), (4, "http://d", ""), (5, "http://e", "x" * 100_000)]
+    path = f"{tmp_path}/other.wacz"
+    with zipfile.ZipFile(path, "w") as package:
+        package.writestr("archive/d.warc.gz", b"".join(records))
+        package.writestr("indexes/index.idx", "!meta 1")
+        package.writestr("indexes/index.cdx.gz", gzip.compress("\n".join(lines).encode()))
+    with open(path, "rb") as file:
+        assert b"PK\x06\x06" in file.read()  # the directory's ZIP64 end record
+    found = web_archives.read_archives(spark.createDataFrame([(path,)], "path string"), span_bytes=2000)
+    rows = found.withColumn("task", F.spark_partition_id()).collect()
+    assert {(r.record_id, r.payload_bytes, r.payload_digest) for r in rows} == {(f"r:{i}", i, web_archives.digest(b"x" * i)) for i in range(200)}
+    assert len({r.task for r in rows}) > 4
+
+
+def test_archives_round_trip(spark):
+    pages = [(1, "http://a\r\nWARC-Type: x\n\n", "<p>é</p>"), (2, None, None), (3, "http://c", "<p>é</p>"), (4, "http://d", ""), (5, "http://e", "x" * 100_000)]
     packages = web_archives.write_archives(web_archives.as_records(spark.createDataFrame(pages, "page_id long, url string, html string")))
     rows = {r.page_id: r for r in web_archives.archived_pages(web_archives.read_archives(packages, span_bytes=50)).collect()}
     assert [(rows[i].record_type, rows[i].refers_to) for i in range(1, 6)] == [
@@ -110,6 +145,8 @@ def test_archives_round_trip_with_zip64_directories(spark, monkeypatch):
     ]
     assert rows[3].payload_bytes == 9 and rows[5].payload_bytes == 100_000
     assert rows[2].payload_digest == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
+    empty = web_archives.as_records(spark.createDataFrame([], "page_id long, url string, html string"))
+    assert web_archives.read_archives(web_archives.write_archives(empty)).count() == 0
 
 
 def test_personal_data_is_found_by_format_and_by_context(spark):
@@ -138,6 +175,27 @@ def test_unseen_identifiers_are_learned_and_open_new_contexts(spark):
     assert all(clean[i] == texts[i] for i in range(90, 120))
 
 
+def test_common_contexts_teach_nothing(spark):
+    # Made up: a few identifiers in contexts that mostly hold other words.
+    texts = [f"{prose(i, 3)} please go to user{i}@example.com now" for i in range(5)]
+    texts += [f"{prose(i, 3)} please go to room{i} now" for i in range(500)]
+    texts += [f"{prose(i, 3)} the number is +1 201 555 {1000 + i} now" for i in range(5)]
+    texts += [f"{prose(i, 3)} the number is {4_000_000 + 37 * i} now" for i in range(500)]
+    clean = {r.doc_id: r.text for r in personal_data.redacted(documents(spark, texts)).collect()}
+    assert sum(clean[i] != text for i, text in enumerate(texts)) == 10
+
+
+def test_spans_belong_to_their_text(spark):
+    # Made up: a learned account number, and other texts under the same id or none.
+    rows = [(i, f"{prose(i, 3)} please write to user{i}@example.com today") for i in range(20)]
+    rows += [(50, "please write to account77 today"), (50, "A harmless second text under the same id."), (None, "please write to account78 today")]
+    rows += [(51, "0" * 5000 + ".1.1.1"), (52, None)]
+    clean = {(r.doc_id, r.text) for r in personal_data.redacted(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    learned = "please write to <EMAIL> today"
+    assert {(50, learned), (50, "A harmless second text under the same id."), (None, learned), (51, "<IP>"), (52, None)} < clean
+    assert personal_data.redacted(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_identifiers_near_a_line_start_have_a_context(spark):
     # Made up: a form with one number a line, and lines that are an address alone.
     texts = [f"{prose(i, 3)}\nPhone: +1 201 555 {1000 + i}\nuser{i}@example.com" for i in range(20)]
