@@ -21,10 +21,9 @@ def allocate_fifo(rows: DataFrame, need: DataFrame, by: str, order: Sequence[Col
     ``rows`` must have positive ``qty``; ``need`` has (by, need).  Each row
     takes min(qty, need - taken before it); rows after the need is met take
     nothing and are dropped, and need beyond all rows is dropped.  The taken
-    amount replaces ``qty``.
+    amount replaces ``qty``.  Groups without a need leave before the rows are ordered.
     """
-    ranked = running(rows, [by], order, [Running("_hi", "sum", qty)])
-    joined = ranked.join(need.select(by, "need"), by, "inner")
+    joined = running(rows.join(need.select(by, "need"), by), [by], order, [Running("_hi", "sum", qty)])
     lo = F.col("_hi") - F.col(qty)
     taken = F.least(F.col(qty), F.col("need") - lo)
     return joined.filter(lo < F.col("need")).withColumn(qty, taken.cast("bigint")).drop("_hi", "need")
@@ -42,7 +41,7 @@ def consume_in_order(
     ranked = running(lines, list(by), order, [Running("_hi", "sum", qty)])
     cond = [ranked[c].eqNullSafe(budget[c]) for c in by]
     joined = ranked.join(budget, cond, "left").select(ranked["*"], F.coalesce(budget["budget"], F.lit(0)).alias("_budget"))
-    residual = F.least(F.col(qty), F.col("_hi") - F.col("_budget"))
+    residual = F.greatest(F.least(F.col(qty), F.col("_hi") - F.col("_budget")), F.lit(0))
     return (
         joined.withColumn("residual", residual.cast("bigint"))
         .filter(F.col("residual") > 0)

@@ -203,6 +203,18 @@ def burn_times(parts: DataFrame, burn_archive: DataFrame) -> DataFrame:
     return matched.unionByName(unburned)
 
 
+def burn_days(parts: DataFrame, burn_archive: DataFrame) -> DataFrame:
+    """Pieces burned per part and calendar day, whatever the work order: (part, burn_date, pieces).
+
+    A part without burns gets one row with a null day and 0 pieces.  Burns are summed per
+    name and day before they meet the parts, so a hot part is a row a day.
+    """
+    days = counted_burns(burn_archive, excluded_wo=()).groupBy("part_name", F.to_date("arc_ts").alias("burn_date")).agg(F.sum("qty").alias("pieces"))
+    return parts.select("part").join(days, nest_name("part") == F.col("part_name"), "left").select(
+        "part", "burn_date", F.coalesce("pieces", F.lit(0).cast("bigint")).alias("pieces")
+    )
+
+
 def burn_time_lists(times: DataFrame) -> DataFrame:
     """(part, burn_times): the ascending burn times of each part, empty when it has none.
 

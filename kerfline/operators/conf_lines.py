@@ -128,15 +128,17 @@ def rescaled_area(template_area_text: Column, template_qty: Column, qty: Column)
 
     Computed exactly on integers: the area in millionths times the new qty,
     divided by the template qty in thousandths, so no binary rounding creeps in.
+    Null if the template's area or the result is too large for an area.
     """
-    units = (template_area_text.cast("decimal(38,6)") * F.lit(1000000)).cast("decimal(38,0)")
-    num = units * qty.cast("decimal(20,0)")
+    units = (template_area_text.try_cast("decimal(18,3)") * F.lit(1000000)).cast("decimal(38,0)")
+    num = F.try_multiply(units, qty.cast("decimal(20,0)"))
+    num = F.when(F.abs(num) < F.lit("1" + "0" * 36).cast("decimal(38,0)"), num)
     den = template_qty.cast("decimal(20,0)") * F.lit(1000)
     sign = F.signum(num) * F.signum(den)
     # Subtracting the remainder first keeps the division exact; a decimal quotient is rounded.
     twice, parts = F.abs(num) * 2 + F.abs(den), F.abs(den) * 2
     milli = ((twice - twice % parts) / parts).cast("decimal(30,0)")
-    return (milli * sign / F.lit(1000)).cast("decimal(18,3)")
+    return (milli * sign / F.lit(1000)).try_cast("decimal(18,3)")
 
 
 def usable_template(fields: str = "fields") -> Column:
@@ -145,11 +147,18 @@ def usable_template(fields: str = "fields") -> Column:
         (F.size(fields) >= FULL_LINE_FIELDS)
         & field(F_QTY, fields).rlike(INTEGER_TEXT)
         & field(F_AREA, fields).rlike(DECIMAL_TEXT)
-        & (F.expr(f"try_cast({fields}[{F_QTY}] AS BIGINT)") != 0),
+        & (F.expr(f"try_cast({fields}[{F_QTY}] AS BIGINT)") != 0)
+        & F.expr(f"try_cast({fields}[{F_AREA}] AS DECIMAL(18,3))").isNotNull(),
         F.lit(False),
     )
 
 
+def scalable_template(fields: str = "fields") -> Column:
+    """A usable template whose area, scaled to the row's ``qty``, fits an area."""
+    t_qty = F.expr(f"try_cast({fields}[{F_QTY}] AS BIGINT)")
+    return F.when(usable_template(fields), rescaled_area(field(F_AREA, fields), t_qty, F.col("qty")).isNotNull()).otherwise(False)
+
+
 def rescale(rows: DataFrame, fields: str = "fields", loc: Column | None = None) -> DataFrame:
     """New lines copied from templates with part, WBS, qty, plant and area replaced.
 

@@ -73,6 +73,15 @@ def assign_wbs(requests: DataFrame, candidates: DataFrame) -> DataFrame:
     ``candidates``: (row_no, part, qty, wbs, shipment), tried in row_no order.
     Output: (item_id, part, wbs, qty) with wbs the serving candidate's WBS.
     """
+    served = serving_candidates(requests, candidates)
+    chosen = served.join(candidates.select("row_no", F.col("wbs").alias("_wbs")), "row_no", "left")
+    return requests.select("item_id", "part", "qty").join(chosen.select("item_id", "_wbs"), "item_id", "inner").select(
+        "item_id", "part", F.col("_wbs").alias("wbs"), F.col("qty").cast("bigint").alias("qty")
+    )
+
+
+def serving_candidates(requests: DataFrame, candidates: DataFrame) -> DataFrame:
+    """(item_id, row_no): the candidate that serves each request of :func:`assign_wbs`, or null."""
     group = ["_part", "_ship"]
     req = requests.select(
         "item_id", F.col("part").alias("_part"), F.expr("right(wbs, 2)").alias("_ship"), F.col("qty").alias("_q")
@@ -93,12 +102,7 @@ def assign_wbs(requests: DataFrame, candidates: DataFrame) -> DataFrame:
         .select(*group, F.col("_id").alias("item_id"), "_fit")
     )
     # 2. A candidate once used serves every later request: running minimum in request order.
-    served = running(first_fit, group, [F.col("item_id")], [Running("_row", "min", "_fit")])
-
-    chosen = served.join(candidates.select(F.col("row_no").alias("_row"), F.col("wbs").alias("_wbs")), "_row", "left")
-    return requests.select("item_id", "part", "qty").join(chosen.select("item_id", "_wbs"), "item_id", "inner").select(
-        "item_id", "part", F.col("_wbs").alias("wbs"), F.col("qty").cast("bigint").alias("qty")
-    )
+    return running(first_fit, group, [F.col("item_id")], [Running("row_no", "min", "_fit")]).select("item_id", "row_no")
 
 
 def resolve_requests(

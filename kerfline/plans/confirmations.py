@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerfline.functions.cutoff import batch_cutoff, parse_as_of
-from kerfline.functions.keys import qty_or_zero
+from kerfline.functions.keys import key_form, qty_or_zero
 from kerfline.operators import burns as burn_ops
 from kerfline.operators import conf_lines as cl
 from kerfline.operators import demand as demand_ops
@@ -143,9 +143,9 @@ def catch_up_confirmations(
     lines = cl.prepared_lines(conf_files)
     templates = cl.templates_for(pieces.select("part").distinct(), lines)
     joined = pieces.join(templates.select("part", "fields"), "part", "left")
-    good = joined.filter(cl.usable_template())
+    good = joined.filter(cl.scalable_template())
     out = cl.rescale(good).select("part", "wbs", "qty", "plant", "area", "line")
-    lacking = joined.filter(~cl.usable_template()).select("part").distinct()
+    lacking = joined.filter(~cl.scalable_template()).select("part").distinct()
     missing = _with_burn_times(lacking, burn_archive)
     return out, missing
 
@@ -401,7 +401,7 @@ def rebuild_confirmations(
     templates = match_name_variants(subtotals.select("part").distinct(), lines)
     t = templates.select("part", "fields")
     joined = subtotals.join(t, "part", "left")
-    good = joined.filter(cl.usable_template())
+    good = joined.filter(cl.scalable_template())
     loc = cl.remapped_location(cl.field(cl.F_LOC), cl.field(cl.F_PLANT), cl.field(cl.F_MATERIAL))
     out = cl.rescale(good.withColumn("_new_loc", loc), loc=F.col("_new_loc")).select(
         "part", "wbs", "qty", "plant", "area", F.col("_new_loc").alias("loc"), "line"
@@ -410,14 +410,62 @@ def rebuild_confirmations(
     return out, _with_burn_times(lacking, burn_archive)
 
 
-def run_rebuild_confirmations(spark: SparkSession, folder: str) -> DataFrame:
-    raw = tables.read_table(spark, folder, tables.DEMAND_EXPORT)
-    demand = tables.demand_rows(raw)
-    lines, _missing = rebuild_confirmations(
-        demand,
+def run_rebuild_confirmations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The rebuilt lines, written to ``out``/table; parts that no past line matches go to ``out``/missing, a row per burn."""
+    lines, missing = rebuild_confirmations(
+        tables.demand_rows(tables.read_table(spark, folder, tables.DEMAND_EXPORT)),
         tables.read_table(spark, folder, tables.IN_PROCESS),
         tables.read_table(spark, folder, tables.NEST_PROGRAMS),
         tables.read_table(spark, folder, tables.CONF_FILES),
         tables.read_table(spark, folder, tables.BURN_ARCHIVE),
     )
-    return lines
+    out = sinks.output_folder(spark, out, "rebuilt-lines")
+    sinks.write_table(missing, f"{out}/missing")
+    return sinks.saved(lines, f"{out}/table")
+
+
+def parts_not_rebuilt(
+    demand_export: DataFrame, in_process: DataFrame, nest_programs: DataFrame, conf_files: DataFrame, burn_archive: DataFrame
+) -> DataFrame:
+    """Demanded parts off all nesting programs that no past line matches, with the days they were cut.
+
+    The rebuild of confirmations has to leave these parts out.  One row per part and day,
+    with the pieces cut; a part that was never cut has one row without a day.
+    """
+    demand = demand_ops.nonzero_demand(demand_export).select(key_form("part").alias("part"))
+    parts = split_in_process(demand, in_process, nest_programs)[0].distinct()
+    matched = match_name_variants(parts, cl.prepared_lines(conf_files, (cl.PROCESSED, cl.DELETED)))
+    return burn_ops.burn_days(parts.join(matched, "part", "left_anti"), burn_archive)
+
+
+def run_parts_not_rebuilt(spark: SparkSession, folder: str) -> DataFrame:
+    names = (tables.DEMAND_EXPORT, tables.IN_PROCESS, tables.NEST_PROGRAMS, tables.CONF_FILES, tables.BURN_ARCHIVE)
+    return parts_not_rebuilt(*[tables.read_table(spark, folder, name) for name in names])
+
+
+# ------------------------------------------------------- excess confirmations
+
+
+def excess_confirmations(work_orders: DataFrame, burn_archive: DataFrame) -> DataFrame:
+    """Confirmed order rows to take back, newest first, for parts confirmed beyond what was cut.
+
+    Per part, ``cancel_qty`` adds up to its confirmed minus its burned pieces; a
+    negative burned total counts as 0.
+    """
+    confirmed = order_ops.order_totals(work_orders).select("part", "confirmed")
+    burned = burn_ops.burned_qty(confirmed, burn_archive)
+    excess = F.col("confirmed") - F.greatest("burned", F.lit(0))
+    need = confirmed.join(burned, "part").select("part", excess.alias("need")).filter("need > 0")
+    rows = work_orders.filter("is_confirmed and qty > 0").select(
+        "row_no", "order_no", "part", "wbs", "plant", "qty", F.col("qty").alias("cancel_qty")
+    )
+    return allocate_fifo(rows, need, "part", [F.col("row_no").desc()], "cancel_qty").select(rows.columns)
+
+
+def run_excess_confirmations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The rows to take back, written to ``out``/table, and the worklist of their order numbers, in ``out``/orders."""
+    wo = tables.work_orders(tables.read_table(spark, folder, tables.ORDER_EXPORT))
+    out = sinks.output_folder(spark, out, "excess-confirmations")
+    rows = sinks.saved(excess_confirmations(wo, tables.read_table(spark, folder, tables.BURN_ARCHIVE)), f"{out}/table")
+    rows.select("order_no").distinct().orderBy("order_no").write.text(f"{out}/orders")
+    return rows

@@ -12,6 +12,7 @@ from kerfline.operators import conf_lines as cl
 from kerfline.operators import demand as demand_ops
 from kerfline.operators import inbox as inbox_ops
 from kerfline.operators.allocation import consume_in_order
+from kerfline.operators.orders import order_totals
 from kerfline.plans.confirmations import confirmation_gap
 from kerfline.plans.programs import active_programs, in_process_names
 from kerfline.plans.stock import allocate_transfers
@@ -105,6 +106,46 @@ def run_shipment_readiness(spark: SparkSession, folder: str) -> DataFrame:
     return shipment_readiness(tables.read_table(spark, folder, tables.WBS_MAP), tables.read_table(spark, folder, tables.BURN_ARCHIVE))
 
 
+M2_PER_FT2 = 0.09290304
+
+
+def plate_shortage(
+    work_orders: DataFrame, burn_archive: DataFrame, conf_files: DataFrame, sheet_stock: DataFrame, stock_unit: str = "FT2"
+) -> DataFrame:
+    """Per raw material, the plate area that ordered parts still to be cut need, on hand, and short.
+
+    A part needs its template's area per piece: that of its last confirmation line with a
+    positive quantity and an area in M2 or FT2.  Areas are in ``stock_unit``, that of the
+    sheets.  Parts without a template share a row without a material.
+    """
+    if stock_unit not in ("M2", "FT2"):
+        raise ValueError(f"stock_unit must be M2 or FT2, not {stock_unit}")
+    ordered = order_totals(work_orders)
+    cut = burn_ops.burned_qty(ordered, burn_archive)
+    pieces = F.col("confirmed") + F.col("open") - F.col("burned")
+    todo = ordered.join(cut, "part").select("part", pieces.alias("pieces")).filter("pieces > 0")
+    typed, _rejected = cl.parse_lines(cl.prepared_lines(conf_files))
+    unit = cl.field(cl.F_AREA + 1)
+    line = F.struct("raw_material", (F.col("area").cast("double") / F.col("qty")).alias("area"), unit.alias("unit"))
+    templates = typed.filter((F.col("qty") > 0) & unit.isin("M2", "FT2")).groupBy("part").agg(F.max_by(line, cl.scan_order()).alias("t"))
+    in_unit = F.when(F.col("t.unit") == stock_unit, 1.0).otherwise(M2_PER_FT2 if stock_unit == "M2" else 1 / M2_PER_FT2)
+    needs = todo.join(templates, "part", "left").groupBy(key_form("t.raw_material").alias("raw_material")).agg(
+        F.count(F.lit(1)).alias("parts"), F.sum("pieces").alias("pieces"), F.sum(F.col("t.area") * in_unit * F.col("pieces")).alias("needed")
+    )
+    sheets = sheet_stock.groupBy(key_form("prime_code").alias("code")).agg(F.sum("area").alias("on_hand"))
+    both = needs.join(sheets, F.col("raw_material") == F.col("code"), "full").fillna(0, ["parts", "pieces", "needed", "on_hand"])
+    return both.select(
+        F.coalesce("raw_material", "code").alias("raw_material"), "parts", "pieces", "needed", "on_hand",
+        F.greatest(F.col("needed") - F.col("on_hand"), F.lit(0.0)).alias("short"),
+    )
+
+
+def run_plate_shortage(spark: SparkSession, folder: str) -> DataFrame:
+    names = (tables.BURN_ARCHIVE, tables.CONF_FILES, tables.SHEET_STOCK)
+    orders = tables.work_orders(tables.read_table(spark, folder, tables.ORDER_EXPORT))
+    return plate_shortage(orders, *[tables.read_table(spark, folder, name) for name in names])
+
+
 def _short_form(name: str) -> Column:
     """A part or nest name as the last four characters of its job, ``-``, the rest; whole if it has no sign."""
     return F.regexp_replace(key_form(name), r"(?s)^[^-_]*?([^-_]{0,4})[-_](.*)$", "$1-$2")
@@ -113,12 +154,13 @@ def _short_form(name: str) -> Column:
 def unsent_burns(burn_archive: DataFrame, conf_files: DataFrame) -> DataFrame:
     """Cut archive rows that sent confirmations do not cover, with the pieces left open.
 
-    Per short name, the pieces sent settle the oldest cuts first.
+    Per short name, the pieces sent settle the oldest cuts first.  A number of over 28
+    digits settles them all.
     """
     cut = burn_ops.counted_burns(burn_archive).filter("qty > 0").select("arc_id", _short_form("part_name").alias("name"), "arc_ts", "qty")
     fields = conf_files.filter(F.col("dir") == cl.PROCESSED).select(F.split("line", "\t", -1).alias("fields"))
     sent = fields.filter((F.size("fields") >= 5) & cl.field(cl.F_QTY).rlike(r"\A[0-9]+\z")).select(
-        cl.field(cl.F_PART).alias("name"), cl.field(cl.F_QTY).cast("decimal(28,0)").alias("qty")
+        cl.field(cl.F_PART).alias("name"), F.coalesce(cl.field(cl.F_QTY).try_cast("decimal(28,0)"), F.lit("9" * 28).cast("decimal(28,0)")).alias("qty")
     )
     budget = sent.groupBy(_short_form("name").alias("name")).agg(F.sum("qty").alias("budget"))
     left = consume_in_order(cut, budget, ["name"], [F.col("arc_ts"), F.col("arc_id")])
@@ -172,7 +214,10 @@ def suggest_parts(items: DataFrame, candidates: DataFrame) -> DataFrame:
     known = candidates.select(key_form("part").alias("suggestion")).distinct()
     unknown = typed.join(known, F.col("typed") == F.col("suggestion"), "left_anti")
     keys = lambda rows, name: rows.select(name, job_of(name).alias("job"), F.explode(_with_two_letters_less(F.substring(F.col(name), F.lit(9), F.length(name)))).alias("rest"))
-    pairs = keys(unknown, "typed").join(keys(known, "suggestion"), ["job", "rest"]).select("typed", "suggestion").distinct()
+    # Longer names are over two edits from every part of their job, and would have very many remainders.
+    longest = known.groupBy(job_of("suggestion").alias("_job")).agg(F.max(F.length("suggestion")).alias("_longest"))
+    likely = unknown.join(longest, job_of("typed") == F.col("_job")).filter(F.length("typed") <= F.col("_longest") + 2)
+    pairs = keys(likely, "typed").join(keys(known, "suggestion"), ["job", "rest"]).select("typed", "suggestion").distinct()
     near = pairs.withColumn("distance", F.levenshtein("typed", "suggestion")).filter("distance <= 2")
     least = near.groupBy("typed").agg(F.min("distance").alias("distance"))
     return unknown.join(near.join(least, ["typed", "distance"]), "typed", "left").select("typed", "suggestion", "distance", "items")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerfline.operators import inbox as inbox_ops
-from kerfline.sources import sinks, tables
+from kerfline.sources import side_tables, sinks, tables
 
 
 def _items(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +67,28 @@ def write_inbox_outputs(
     failed = done.filter(F.col("wbs").isNull()).join(typed, "item_id").select("part", F.col("typed_wbs").alias("wbs"), "qty")
     failed.write.mode("append").option("header", "false").csv(failures_path)
     sinks.write_table(rejected, rejected_path)
+
+
+def work_inbox_lists(items: DataFrame, candidates_path: str, aliases_path: str, out: str | None = None) -> DataFrame:
+    """Serve the inbox from the hand-kept lists of candidates and aliases, and show what each candidate has left.
+
+    Candidates are lines of part, quantity, WBS and shipment, aliases of a part as typed and
+    the part meant.  One row per candidate line, written to ``out``/table: how many items
+    took it and how many pieces, and its balance, which may be negative.  ``out``/candidates
+    is the next list of candidates: the same lines with their balances.
+    """
+    spark = items.sparkSession
+    listed = side_tables.read_numbered_table(spark, candidates_path, "part string, qty bigint, wbs string, shipment string")
+    aliases = side_tables.read_numbered_table(spark, aliases_path, "part string, alias string")
+    requests, _rejected = inbox_ops.parse_requests(inbox_ops.clean_fields_by_kind(items))
+    requests = inbox_ops.apply_part_aliases(requests, aliases, "line_no")
+    served = inbox_ops.serving_candidates(requests, listed.withColumnRenamed("line_no", "row_no"))
+    used = served.join(requests.select("item_id", "qty"), "item_id").groupBy(F.col("row_no").alias("line_no"))
+    used = used.agg(F.count(F.lit(1)).alias("items"), F.sum("qty").cast("bigint").alias("taken"))
+    left = listed.join(used, "line_no", "left").fillna(0, ["items", "taken"])
+    left = left.select("line_no", "part", "wbs", "shipment", "qty", "items", "taken", (F.col("qty") - F.col("taken")).alias("balance"))
+    out = sinks.output_folder(spark, out, "inbox-candidates")
+    left = sinks.saved(left, f"{out}/table")
+    line = F.concat_ws(",", "part", F.coalesce(F.col("balance").cast("string"), F.lit("")), "wbs", "shipment")
+    left.orderBy("line_no").select(line.alias("value")).write.text(f"{out}/candidates")
+    return left

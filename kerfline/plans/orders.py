@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerfline.functions.keys import job_of, key_form, nest_name, short_name, wbs_prefix
 from kerfline.operators import orders as order_ops
 from kerfline.operators import worklists
-from kerfline.sources import sinks, tables
+from kerfline.sources import order_files, sinks, tables
 
 
 def _work_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,6 +28,21 @@ def write_work_order_table(spark: SparkSession, folder: str, target: str, quaran
     return sinks.write_table(valid, target), sinks.write_table(rejected, quarantine)
 
 
+def import_order_files(spark: SparkSession, paths: str | list[str], out: str | None = None) -> DataFrame:
+    """Work orders from export files, bound by their headers and written to ``out``/table.
+
+    Rows without a usable quantity go to ``out``/rejected, and files that lack a header,
+    with what they lack, to ``out``/unread.  The files are read once, into ``out``/rows.
+    """
+    out = sinks.output_folder(spark, out, "order-files")
+    rows = order_files.read_by_header(spark, paths, order_files.ORDER_HEADERS)
+    rows = sinks.saved(rows.withColumn("row_no", F.monotonically_increasing_id()), f"{out}/rows")
+    valid, rejected, unread = order_files.orders_of_files(rows)
+    sinks.write_table(rejected, f"{out}/rejected")
+    sinks.write_table(unread, f"{out}/unread")
+    return sinks.saved(valid, f"{out}/table")
+
+
 def run_classify_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Each work-order row tagged confirmed, open or unmatched."""
     return order_ops.classify_orders(_work_orders(spark, folder))

@@ -15,6 +15,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerfline.operators.scan import Running, running
+
 # Environment variables holding the database login.
 DB_USER_ENV = "KERFLINE_DB_USER"
 DB_PASSWORD_ENV = "KERFLINE_DB_PASSWORD"
@@ -37,6 +39,19 @@ def read_side_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return df.withColumn("seq", F.monotonically_increasing_id())
 
 
+def read_numbered_table(spark: SparkSession, path: str, schema: str, number: str = "line_no") -> DataFrame:
+    """A side table as :func:`read_side_table` reads it, its lines numbered from 1.
+
+    The part files of a folder count in name order.  An empty field is empty text where
+    its column is text.
+    """
+    place = ["_metadata.file_path", "_metadata.file_block_start"]
+    raw = spark.read.schema(schema).options(header="false", quote="\u0000", mode="PERMISSIVE").csv(path)
+    placed = raw.select("*", *[F.col(c).alias(f"_{i}") for i, c in enumerate(place)], F.monotonically_increasing_id().alias("_seq"))
+    lines = running(placed, [], [F.col("_0"), F.col("_1"), F.col("_seq")], [Running(number, "sum", F.lit(1))])
+    return lines.select(F.col(number).cast("bigint").alias(number), *raw.columns).fillna("", raw.columns)
+
+
 def read_key_list(spark: SparkSession, path: str, column: str = "key") -> DataFrame:
     """A list with one key per line: (seq, ``column``), lines kept as written (untrimmed).
 

@@ -48,6 +48,7 @@ def _start(
     counted: DataFrame, subtotals: Callable[[DataFrame], DataFrame], table: str, checkpoint: str, name: str, available_now: bool
 ) -> StreamingQuery:
     """Keep ``subtotals`` per load date of the counted rows in ``table``."""
+    # Dates stand above batches in the path, so a batch lists and reads only the dates it touches.
     rows_folder, write_subtotals = f"{table.rstrip('/')}/rows", batch_writer(f"{table.rstrip('/')}/subtotals")
     rows = counted.select(
         "arc_id", key_form("part_name").alias("part_name"), "qty", "arc_ts", F.to_date("loaded_at").alias(LOAD_DATE)
@@ -55,13 +56,13 @@ def _start(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        own = f"{rows_folder}/{BATCH}={batch_id}"
-        batch.distinct().write.partitionBy(LOAD_DATE).mode("overwrite").parquet(own)
-        touched = [r[0] for r in spark.read.schema(_ROWS).parquet(own).select(LOAD_DATE).distinct().collect()]
+        touched = [r[0] for r in batch.select(LOAD_DATE).distinct().collect()]
         if touched:
-            held = spark.read.schema(f"{_ROWS}, {BATCH} bigint").parquet(rows_folder)
-            of_dates = held.filter(F.col(LOAD_DATE).isin(touched)).drop(BATCH).distinct()
-            write_subtotals(subtotals(of_dates), batch_id)
+            own = batch.distinct().withColumn(BATCH, F.lit(batch_id)).write.partitionBy(LOAD_DATE, BATCH)
+            own.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(rows_folder)
+            dates = [f"{rows_folder}/{LOAD_DATE}={date or '__HIVE_DEFAULT_PARTITION__'}" for date in touched]
+            held = spark.read.schema(f"{_ROWS}, {BATCH} bigint").option("basePath", rows_folder).parquet(*dates)
+            write_subtotals(subtotals(held.drop(BATCH).distinct()), batch_id)
 
     writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -68,6 +68,9 @@ def _write_batch(
         cond = cond & (F.col("loaded_at") >= F.lit(start).cast("timestamp_ntz"))
     if limit is not None:
         cond = cond & (F.col("loaded_at") <= F.lit(limit).cast("timestamp_ntz"))
+    else:
+        # Rows without a load time come with a batch that takes everything left.
+        cond = cond | F.col("loaded_at").isNull()
     # Copies are whole-row equal, so a distinct over the columns (arc_id among
     # them) removes them as a hash aggregate, without sorting the batch.
     rows = (
@@ -77,8 +80,9 @@ def _write_batch(
     )
     if start is not None:
         held = spark.read.schema(f"arc_id bigint, loaded_at timestamp_ntz, {BATCH_COLUMN} bigint").parquet(table)
-        held = held.filter((F.col(BATCH_COLUMN) < batch) & (F.col("loaded_at") == F.lit(start).cast("timestamp_ntz")))
-        rows = rows.join(held.select("arc_id", "loaded_at"), ["arc_id", "loaded_at"], "left_anti").select(*BURN_COLUMNS)
+        held = held.filter((F.col(BATCH_COLUMN) < batch) & ((F.col("loaded_at") == F.lit(start).cast("timestamp_ntz")) | F.col("loaded_at").isNull()))
+        held = held.select(F.col("arc_id").alias("_held"), F.col("loaded_at").alias("_held_at"))
+        rows = rows.join(held, (F.col("arc_id") == F.col("_held")) & F.col("loaded_at").eqNullSafe(F.col("_held_at")), "left_anti")
     folder = f"{table.rstrip('/')}/{BATCH_COLUMN}={batch}"
     rows.write.mode("overwrite").parquet(folder)
     stats = spark.read.parquet(folder).agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("last")).first()

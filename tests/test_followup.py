@@ -67,3 +67,14 @@ def test_cuts_sent_in_part(spark):
     lines = spark.createDataFrame([("processed", "1200001A-X2\tx\tx\tEA\t5"), ("processed", "1200001A-X2\tx\tx\tEA\t-9")], "dir string, line string")
     left = followup.unsent_burns(cuts, lines).select("arc_id", "name", "open_qty").collect()
     assert [tuple(r) for r in left] == [(2, "001A-X2", 2)]
+
+
+def test_very_long_numbers_and_names_stop_nothing(spark):
+    # Made up: a sent quantity of 30 digits, and a typed part of 20,000 characters.
+    cuts = spark.createDataFrame([(1, "001A-X2", 4, "SN102", None, None)], "arc_id long, part_name string, qty long, trans_type string, wo string, arc_ts timestamp_ntz")
+    lines = spark.createDataFrame([("processed", f"1200001A-X2\tx\tx\tEA\t{'9' * 30}")], "dir string, line string")
+    assert followup.unsent_burns(cuts, lines).count() == 0
+    typed = [(1, "1200001A-X" + "7" * 20_000), (2, "1200001A-X22"), (3, "9999999Z-Q")]
+    items = spark.createDataFrame([(i, part, "S-1", "HS01", "1") for i, part in typed], "item_id long, part string, wbs string, plant string, qty string")
+    found = followup.suggest_parts(items, spark.createDataFrame([("1200001A-X2",)], "part string")).collect()
+    assert {(r.typed, r.suggestion, r.distance) for r in found} == {(typed[0][1], None, None), ("1200001A-X22", "1200001A-X2", 1), ("9999999Z-Q", None, None)}

@@ -223,3 +223,16 @@ def test_text_stream_reads_files_written_as_folders(spark, tmp_path):
     conf_stream.start_conf_text_files(spark, str(tmp_path / "in"), *out, files_per_trigger=1).awaitTermination()
     found = conf_stream.conf_lines(spark, out[0]).select("file_name", "line_no", "qty").collect()
     assert sorted(tuple(r) for r in found) == [(name, i, i) for i in range(1, 7)]
+
+
+def test_rows_without_a_load_time_are_loaded_once(spark, tmp_path):
+    # Made-up archive rows: the last has no load time.
+    rows = [(i, "1000001A_X1", None, 1, "SN102", T(2026, 1, i), T(2026, 1, i)) for i in (1, 2)] + [(3, "1000002A_Y2", None, 5, "SN102", T(2026, 1, 3), None)]
+    archive, table = spark.createDataFrame(rows, ARCHIVE), str(tmp_path / "table")
+    incremental.load_until(spark, archive, table, [T(2026, 1, 1), T(2026, 1, 2), None, None])
+    assert sorted(r.arc_id for r in incremental.burns_table(spark, table).collect()) == [1, 2, 3]
+    landing, totals, ckpt = str(tmp_path / "in"), str(tmp_path / "totals"), str(tmp_path / "ckpt")
+    for i, part in enumerate((rows, rows[2:] + [(4, "1000001A_X1", None, 2, "SN102", T(2026, 1, 1), T(2026, 1, 1))])):
+        _land(spark, landing, [(i, part)])
+        burn_streams.start_burn_totals(spark, landing, totals, ckpt).awaitTermination()
+    assert spark_rows(burn_streams.burn_totals(spark, totals)) == [("1000001A_X1", 4), ("1000002A_Y2", 5)]
