@@ -119,6 +119,10 @@ def component_plan(pending: DataFrame) -> tuple[DataFrame, DataFrame]:
     return operations, components
 
 
+# Labels in a range at each step of laying out the print queue.
+LABEL_RANGES = (10**8, 10**4, 1)
+
+
 def label_totals(label_requests: DataFrame) -> DataFrame:
     """(part, labels): requested labels summed per key-form part."""
     return label_requests.groupBy(key_form("part").alias("part")).agg(F.sum(truncated_qty("qty")).cast("bigint").alias("labels"))
@@ -131,6 +135,9 @@ def label_queue(label_listing: DataFrame, totals: DataFrame) -> DataFrame:
     ends at its first unreadable row (no token).  A part's first occurrence
     gets all its labels; later occurrences and parts without requested
     labels are skipped.
+
+    A part's labels are laid out as ranges of ever fewer labels, which are dealt to
+    tasks before the last step, so no row or task holds all labels of a part.
     """
     token = F.regexp_replace(F.get(F.split(F.trim(F.coalesce(F.col("text"), F.lit(""))), r"\s+", -1), 0), r"\.", "")
     rows = label_listing.select("pos", F.upper(token).alias("part"), F.col("text"))
@@ -139,6 +146,11 @@ def label_queue(label_listing: DataFrame, totals: DataFrame) -> DataFrame:
     readable = rows.filter(F.col("pos") < F.lit(end)) if end is not None else rows
     first = readable.groupBy("part").agg(F.min("pos").alias("pos"))
     queued = first.join(totals.filter(F.col("labels") > 0), "part", "inner")
-    return queued.select(
-        "pos", "part", F.posexplode(F.array_repeat(F.lit(1), F.col("labels").cast("int"))).alias("_i", "_one")
-    ).select("pos", "part", (F.col("_i") + 1).cast("bigint").alias("label_no"))
+    ranges = queued.select("pos", "part", F.lit(1).cast("bigint").alias("label_no"), F.col("labels").alias("_last"))
+    for size in LABEL_RANGES:
+        starts = F.sequence("label_no", "_last", F.lit(size).cast("bigint"))
+        last = F.least("_last", F.col("label_no") + (size - 1))
+        ranges = ranges.select("pos", "part", F.explode(starts).alias("label_no"), "_last").withColumn("_last", last)
+        if size == LABEL_RANGES[-2]:
+            ranges = ranges.repartition("pos", "label_no")
+    return ranges.drop("_last")

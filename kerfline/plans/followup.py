@@ -13,6 +13,7 @@ from kerfline.operators import demand as demand_ops
 from kerfline.operators import inbox as inbox_ops
 from kerfline.operators.allocation import consume_in_order
 from kerfline.operators.orders import order_totals
+from kerfline.operators.scan import Running, pair_overlaps, running
 from kerfline.plans.confirmations import confirmation_gap
 from kerfline.plans.programs import active_programs, in_process_names
 from kerfline.plans.stock import allocate_transfers
@@ -151,22 +152,61 @@ def _short_form(name: str) -> Column:
     return F.regexp_replace(key_form(name), r"(?s)^[^-_]*?([^-_]{0,4})[-_](.*)$", "$1-$2")
 
 
+def _cut_rows(burn_archive: DataFrame) -> DataFrame:
+    """Cut archive rows of production with pieces: (arc_id, name, arc_ts, qty), by short name."""
+    return burn_ops.counted_burns(burn_archive).filter("qty > 0").select("arc_id", _short_form("part_name").alias("name"), "arc_ts", "qty")
+
+
+def _sent_lines(conf_files: DataFrame) -> DataFrame:
+    """Sent confirmation lines with a whole quantity: (file_name, line_no, name, qty), by short name."""
+    lines = conf_files.filter(F.col("dir") == cl.PROCESSED).withColumn("fields", F.split("line", "\t", -1))
+    qty = F.coalesce(cl.field(cl.F_QTY).try_cast("decimal(28,0)"), F.lit("9" * 28).cast("decimal(28,0)"))
+    return (
+        lines.filter((F.size("fields") >= 5) & cl.field(cl.F_QTY).rlike(r"\A[0-9]+\z"))
+        .select("*", cl.field(cl.F_PART).alias("name"), qty.alias("qty"))
+        .drop("dir", "line", "fields")
+        .withColumn("name", _short_form("name"))
+    )
+
+
 def unsent_burns(burn_archive: DataFrame, conf_files: DataFrame) -> DataFrame:
     """Cut archive rows that sent confirmations do not cover, with the pieces left open.
 
     Per short name, the pieces sent settle the oldest cuts first.  A number of over 28
     digits settles them all.
     """
-    cut = burn_ops.counted_burns(burn_archive).filter("qty > 0").select("arc_id", _short_form("part_name").alias("name"), "arc_ts", "qty")
-    fields = conf_files.filter(F.col("dir") == cl.PROCESSED).select(F.split("line", "\t", -1).alias("fields"))
-    sent = fields.filter((F.size("fields") >= 5) & cl.field(cl.F_QTY).rlike(r"\A[0-9]+\z")).select(
-        cl.field(cl.F_PART).alias("name"), F.coalesce(cl.field(cl.F_QTY).try_cast("decimal(28,0)"), F.lit("9" * 28).cast("decimal(28,0)")).alias("qty")
-    )
-    budget = sent.groupBy(_short_form("name").alias("name")).agg(F.sum("qty").alias("budget"))
-    left = consume_in_order(cut, budget, ["name"], [F.col("arc_ts"), F.col("arc_id")])
+    budget = _sent_lines(conf_files).groupBy("name").agg(F.sum("qty").alias("budget"))
+    left = consume_in_order(_cut_rows(burn_archive), budget, ["name"], [F.col("arc_ts"), F.col("arc_id")])
     return left.select("arc_id", "name", "arc_ts", "qty", F.col("residual").alias("open_qty"))
 
 
+def confirmation_delay(burn_archive: DataFrame, conf_files: DataFrame) -> DataFrame:
+    """Per month of cutting: pieces cut and sent, those sent before they were cut, and the hours between.
+
+    Per short name, the first piece cut is paired with the first piece sent, and so on.
+    ``median_hours`` and ``p90_hours`` are the smallest delays that half and nine tenths of
+    the month's pairs do not exceed.  Files without a valid time in their name do not count.
+    """
+    digits = F.regexp_extract("file_name", "^Production_([0-9]{14})", 1)
+    sent_at = F.regexp_replace(digits, "^(....)(..)(..)(..)(..)(..)$", "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
+    sent = _sent_lines(conf_files).withColumn("sent_at", sent_at).filter("sent_at is not null and qty > 0")
+    cut = _cut_rows(burn_archive)
+    month = lambda time: F.date_format(time, "yyyy-MM").alias("month")
+    pairs = pair_overlaps(cut, sent, ["name"], [F.col("arc_ts"), F.col("arc_id")], [F.col("sent_at"), F.col("file_name"), F.col("line_no")])
+    hours = F.timestamp_diff("MICROSECOND", F.col("d_arc_ts"), F.col("s_sent_at")) / 3.6e9
+    delays = pairs.groupBy(month("d_arc_ts"), hours.alias("hours")).agg(F.sum("qty").cast("bigint").alias("pieces"))
+    ranked = running(delays, ["month"], [F.col("hours")], [Running("_upto", "sum", "pieces")])
+    totals = ranked.groupBy("month").agg(F.sum("pieces").alias("sent"), F.sum(F.when(F.col("hours") < 0, F.col("pieces")).otherwise(0)).alias("early"))
+    least = lambda share: F.min(F.when(10 * F.col("_upto") >= share * F.col("sent"), F.col("hours")))
+    waits = ranked.join(totals, "month").groupBy("month", "sent", "early").agg(least(5).alias("median_hours"), least(9).alias("p90_hours"))
+    months = cut.groupBy(month("arc_ts")).agg(F.sum("qty").alias("cut"))
+    return months.join(waits, "month", "left").fillna(0, ["sent", "early"]).select("month", "cut", "sent", "early", "median_hours", "p90_hours")
+
+
+def run_confirmation_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return confirmation_delay(tables.read_table(spark, folder, tables.BURN_ARCHIVE), tables.read_table(spark, folder, tables.CONF_FILES))
+
+
 def run_unsent_burns(spark: SparkSession, folder: str) -> DataFrame:
     return unsent_burns(tables.read_table(spark, folder, tables.BURN_ARCHIVE), tables.read_table(spark, folder, tables.CONF_FILES))
 
