@@ -1,9 +1,10 @@
 """Labelled findings for the secret scan, made from the documents themselves.
 
-Where no reviewed findings are at hand, a rule labels the clear ones.  A value that is assigned to a token, key,
-secret or password counts as a secret, quoted or not.  False alarms are values of names
-such as id or checksum, and numbers that are not assigned to a name.  The rule cannot
-judge other candidates (nor names such as token_url), so they have no label and teach nothing.
+Where no reviewed findings are at hand, a rule labels the clear ones.  A value that is
+assigned to a token, key, secret or password counts as a secret, quoted or not.  False
+alarms are values of names such as id or checksum, and numbers that are not assigned to
+a name.  The rule cannot judge other candidates (nor names such as token_url), so they
+have no label and teach nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
