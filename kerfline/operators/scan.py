@@ -3,35 +3,35 @@
 Allocation rules ("fill demand rows in order from lots in order") are running
 sums over an ordered group.  A plain ``Window.partitionBy(part)`` sends every
 row of a part to one task, and one part may hold a third of all rows.  Here a
-group is cut into contiguous, order-respecting blocks by a range exchange on
-(group, order).  Each block computes its local running value; the per-block
-totals (one row per block, so at most the number of blocks per group) are
-combined by a small window into a carry that is joined back.  A running
-value over a whole table (no group key) has at most one total per block, so
-its carry is computed from those few totals and added as a literal, with no
-single-partition window and no join.
-
-The block number is the range partition a row lands in.  The blocked rows are
-checkpointed to the shared checkpoint folder before use, so both branches
-(local values and block totals) read the same assignment even when upstream
-data arrives in a different order on a retry, and the lineage is cut.  The
-blocked rows are persisted while the checkpoint is written, so the checkpoint
-does not recompute them.
+large group is cut into contiguous blocks at split points taken from a bounded
+sample of the keys.  The split points become constants of the plan, so the
+block of a row follows from the row alone, on a retry too.  Each block computes
+its local running value in one exchange on (group, block).  What the earlier
+blocks of a cut group add up to comes from a few block totals, no more than
+twice the number of blocks, which are broadcast.  Groups that are not cut need
+no totals.
+
+The input is written once to the shared checkpoint folder and read from there
+by the sample, the totals and the running values.  Pass narrow rows (keys,
+order and values) and join texts back afterwards.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pyspark import StorageLevel
-
-from kerfline.session import checkpoint_root
+from kerfline.session import scratch_folder
+from kerfline.sources.sinks import saved
 
 BLOCK = "_blk"
+SAMPLES_PER_BLOCK = 64
 
 
 @dataclass(frozen=True)
@@ -42,8 +42,8 @@ class Running:
     kind: str  # "sum", "min" or "max"
     value: Column | str
 
-    def expr(self) -> Column:
-        v = F.col(self.value) if isinstance(self.value, str) else self.value
+    def expr(self, value: Column | None = None) -> Column:
+        v = value if value is not None else F.col(self.value) if isinstance(self.value, str) else self.value
         return {"sum": F.sum, "min": F.min, "max": F.max}[self.kind](v)
 
 
@@ -55,17 +55,44 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
     return F.greatest(carry, local)
 
 
-def with_blocks(df: DataFrame, by: Sequence[str], order: Sequence[Column], blocks: int | None = None) -> DataFrame:
-    """Add a block number that is contiguous and increasing in (by, order)."""
-    spark = df.sparkSession
-    n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    checkpoint_root(spark)
-    ranged = df.repartitionByRange(n, *[F.col(b) for b in by], *order).withColumn(BLOCK, F.spark_partition_id())
-    ranged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return ranged.checkpoint(eager=True)
-    finally:
-        ranged.unpersist()
+def _split_points(keys: DataFrame, blocks: int) -> DataFrame | None:
+    """The split points inside large groups: (_group, _cuts), or ``None`` if no group is large.
+
+    ``keys`` has the structs _group and _key.  The sample is the rows of smallest hash,
+    ``SAMPLES_PER_BLOCK`` a block, whatever the size of the table.  A group that fewer than
+    two split points fall into is at most about two blocks long and stays whole.  _cuts
+    holds a group's split points in order, in lists of equal length.
+    """
+    sample = keys.orderBy(F.xxhash64("_group", "_key")).limit(blocks * SAMPLES_PER_BLOCK)
+    rows = sample.sortWithinPartitions("_group", "_key").collect()
+    step = max(1, math.ceil(len(rows) / blocks))
+    width = math.ceil(math.sqrt(blocks))
+    large = []
+    for group, found in groupby(rows[step::step], key=lambda row: row["_group"]):
+        cuts = [row["_key"] for row in found]
+        if len(cuts) > 1:
+            large.append((group, [cuts[i : i + width] for i in range(0, len(cuts), width)]))
+    if not large:
+        return None
+    schema = T.StructType(
+        [T.StructField("_group", keys.schema["_group"].dataType), T.StructField("_cuts", T.ArrayType(T.ArrayType(keys.schema["_key"].dataType)))]
+    )
+    return keys.sparkSession.createDataFrame(large, schema, verifySchema=False)
+
+
+def _with_block(keyed: DataFrame, cuts: DataFrame, how: str, blocks: int) -> DataFrame:
+    """Add the number of the group's split points at or before each row; 0 in a group without any.
+
+    Looks for the list first, then within it, so a row meets about twice the square root of all split points.
+    """
+    upto = lambda points: F.size(F.filter(points, lambda point: point <= F.col("_key")))
+    lists = F.size(F.filter("_cuts", lambda points: F.get(points, F.lit(0)) <= F.col("_key")))
+    width = math.ceil(math.sqrt(blocks))
+    return (
+        keyed.join(F.broadcast(cuts), "_group", how)
+        .withColumn("_lists", lists)
+        .withColumn(BLOCK, F.when(F.col("_lists") > 0, (F.col("_lists") - 1) * width + upto(F.get("_cuts", F.col("_lists") - 1))).otherwise(0))
+    )
 
 
 def running(
@@ -76,78 +103,39 @@ def running(
     inclusive: bool = True,
     blocks: int | None = None,
 ) -> DataFrame:
-    """Add running aggregates over ``order`` within each ``by`` group.
+    """Add running aggregates over ``order`` within each ``by`` group; without ``by``, over the whole table.
 
     ``inclusive`` includes the current row; otherwise only rows before it count
     (a sum over no rows is 0, a min or max over no rows is null).  ``order``
-    must be a total order within a group (end it with a unique column).
+    must be a total order within a group (end it with a unique column).  It is
+    ascending with nulls first; negate a number to count down.
     """
-    n = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocked = with_blocks(df, by, order, n)
+    spark = df.sparkSession
+    n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    values = [f"_v_{a.out}" for a in aggs]
+    rows = saved(
+        df.select("*", *[(F.col(a.value) if isinstance(a.value, str) else a.value).alias(v) for a, v in zip(aggs, values)]),
+        scratch_folder(spark, "ordered-rows"),
+    )
+    group = F.struct(*[F.col(b).alias(f"g{i}") for i, b in enumerate(by)] or [F.lit(0).alias("g0")])
+    key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
+    keyed = rows.select("*", group.alias("_group"), key.alias("_key"))
     end = Window.currentRow if inclusive else -1
-    w_local = Window.partitionBy(*by, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    local = blocked.select("*", *[a.expr().over(w_local).alias(f"_l_{a.out}") for a in aggs])
-    if not by:
-        return _with_global_carry(local, blocked, aggs, n, df.columns)
-
-    totals = blocked.groupBy(*by, BLOCK).agg(*[a.expr().alias(f"_t_{a.out}") for a in aggs])
-    w_prev = Window.partitionBy(*by).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
-        *[F.col(b).alias(f"_c_by_{i}") for i, b in enumerate(by)],
-        F.col(BLOCK).alias("_c_blk"),
-        *[
-            {"sum": F.sum, "min": F.min, "max": F.max}[a.kind](F.col(f"_t_{a.out}")).over(w_prev).alias(f"_c_{a.out}")
-            for a in aggs
-        ],
+    cuts = _split_points(keyed.select("_group", "_key"), n)
+    placed = _with_block(keyed, cuts, "left", n) if cuts else keyed.withColumn(BLOCK, F.lit(0))
+    within = Window.partitionBy("_group", BLOCK).orderBy("_key").rowsBetween(Window.unboundedPreceding, end)
+    local = placed.select(*df.columns, "_group", BLOCK, *[a.expr(F.col(v)).over(within).alias(v) for a, v in zip(aggs, values)])
+    if not cuts:
+        return local.select(*df.columns, *[_combine(a.kind, F.lit(None), F.col(v)).alias(a.out) for a, v in zip(aggs, values)])
+
+    totals = _with_block(keyed.select("_group", "_key", *values), cuts, "inner", n).groupBy("_group", BLOCK).agg(
+        *[a.expr(F.col(v)).alias(v) for a, v in zip(aggs, values)]
     )
-    cond = [F.col(b).eqNullSafe(F.col(f"_c_by_{i}")) for i, b in enumerate(by)] + [F.col(BLOCK) == F.col("_c_blk")]
-    joined = local.join(carry, on=cond, how="inner")
-    out = joined.select(
-        *[c for c in df.columns],
-        *[_combine(a.kind, F.col(f"_c_{a.out}"), F.col(f"_l_{a.out}")).alias(a.out) for a in aggs],
+    earlier = Window.partitionBy("_group").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select("_group", BLOCK, *[a.expr(F.col(v)).over(earlier).alias(f"_c{v}") for a, v in zip(aggs, values)])
+    return local.join(F.broadcast(carry), ["_group", BLOCK], "left").select(
+        *df.columns, *[_combine(a.kind, F.col(f"_c{v}"), F.col(v)).alias(a.out) for a, v in zip(aggs, values)]
     )
-    return out
-
-
-def _prefix(kind: str, values: list) -> list:
-    """Exclusive prefix combine of ``values`` (None = no rows): element b combines values[:b]."""
-    out, acc = [], None
-    for v in values:
-        out.append(acc)
-        if v is not None:
-            if acc is None:
-                acc = v
-            elif kind == "sum":
-                acc = acc + v
-            elif kind == "min":
-                acc = min(acc, v)
-            else:
-                acc = max(acc, v)
-    return out
-
-
-def _with_global_carry(local: DataFrame, blocked: DataFrame, aggs: Sequence[Running], n: int, columns: list[str]) -> DataFrame:
-    """Running aggregates over the whole table: local values plus the carry of earlier blocks.
-
-    The table has at most ``n`` blocks, so the per-block totals are ``n``
-    rows; they are brought to the driver and the carry becomes a literal
-    array indexed by block.  No row funnels into one task and no join is
-    needed.
-    """
-    totals = blocked.groupBy(BLOCK).agg(*[a.expr().alias(f"_t_{a.out}") for a in aggs])
-    rows = totals.collect()
-    if len(rows) > n:
-        raise RuntimeError(f"{len(rows)} blocks where at most {n} were cut")
-    by_block = {r[BLOCK]: r for r in rows}
-    types = {f.name: f.dataType for f in totals.schema.fields}
-    carries = []
-    for a in aggs:
-        name = f"_t_{a.out}"
-        per_block = [by_block[b][name] if b in by_block else None for b in range(n)]
-        lits = [F.lit(v).cast(types[name]) for v in _prefix(a.kind, per_block)]
-        carry = F.element_at(F.array(*lits), F.col(BLOCK) + 1) if lits else F.lit(None)
-        carries.append(_combine(a.kind, carry, F.col(f"_l_{a.out}")).alias(a.out))
-    return local.select(*columns, *carries)
 
 
 def pair_overlaps(

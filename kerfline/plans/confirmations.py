@@ -275,7 +275,7 @@ def reallocate_residuals(work_orders: DataFrame, conf_files: DataFrame) -> tuple
         buckets,
         ["part"],
         [F.col("file_name"), F.col("line_no")],
-        [F.col("first_row_no").desc()],
+        [-F.col("first_row_no")],
         demand_qty="residual",
         supply_qty="qty",
     )
@@ -459,7 +459,7 @@ def excess_confirmations(work_orders: DataFrame, burn_archive: DataFrame) -> Dat
     rows = work_orders.filter("is_confirmed and qty > 0").select(
         "row_no", "order_no", "part", "wbs", "plant", "qty", F.col("qty").alias("cancel_qty")
     )
-    return allocate_fifo(rows, need, "part", [F.col("row_no").desc()], "cancel_qty").select(rows.columns)
+    return allocate_fifo(rows, need, "part", [-F.col("row_no")], "cancel_qty").select(rows.columns)
 
 
 def run_excess_confirmations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

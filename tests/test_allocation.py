@@ -127,7 +127,7 @@ def test_fill_from_supply(spark, demand_rows, supply_rows):
         out = _with_blocks(
             spark,
             blocks,
-            lambda: fill_from_supply(ddf, sdf, "grp", [F.col("row_no")], [F.col("row_no").desc()]).collect(),
+            lambda: fill_from_supply(ddf, sdf, "grp", [F.col("row_no")], [-F.col("row_no")]).collect(),
         )
         got = {(r.d_row_no, r.s_row_no): r.qty for r in out}
         assert got == want, blocks
