@@ -18,6 +18,7 @@ from kerfline.operators.scan import pair_overlaps
 from kerfline.plans.burns import DEFAULT_AS_OF
 from kerfline.plans.programs import split_in_process
 from kerfline.plans.templates import match_name_variants
+from kerfline.session import scratch_folder
 from kerfline.sources import sinks, tables
 
 
@@ -207,7 +208,7 @@ def write_catch_up_file(
 
 
 def sent_lines(conf_files: DataFrame, parts: DataFrame) -> DataFrame:
-    """Processed lines of ``parts`` with a readable qty: (file_name, line_no, part, wbs, qty, line, fields)."""
+    """Processed lines of ``parts`` with a readable qty: (file_name, line_no, part, wbs, qty)."""
     lines = cl.prepared_lines(conf_files, (cl.PROCESSED,))
     readable = F.coalesce(
         (F.size("fields") >= 5) & cl.field(cl.F_QTY).rlike(cl.INTEGER_TEXT), F.lit(False)
@@ -221,8 +222,6 @@ def sent_lines(conf_files: DataFrame, parts: DataFrame) -> DataFrame:
             F.col("name").alias("part"),
             cl.field(cl.F_WBS).alias("wbs"),
             F.expr(f"try_cast(fields[{cl.F_QTY}] AS BIGINT)").alias("qty"),
-            "line",
-            "fields",
         )
         .filter(F.col("qty").isNotNull())
     )
@@ -264,11 +263,11 @@ def open_buckets(work_orders: DataFrame) -> DataFrame:
 def reallocate_residuals(work_orders: DataFrame, conf_files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cover residuals from the part's open WBS buckets, the most recently opened bucket first.
 
-    Returns the pieces (file_name, line_no, part, wbs, alloc_wbs, qty, line,
-    fields) and the parts whose residuals exceed their open buckets, with the
-    uncovered quantity.
+    Returns the pieces (file_name, line_no, part, wbs, alloc_wbs, qty) and the
+    parts whose residuals exceed their open buckets, with the uncovered quantity.
     """
-    residuals = unposted_residuals(work_orders, conf_files).filter(F.col("residual") > 0)
+    residuals = unposted_residuals(work_orders, conf_files)
+    residuals = sinks.saved(residuals, scratch_folder(residuals.sparkSession, "unposted"))
     buckets = open_buckets(work_orders)
     pairs = pair_overlaps(
         residuals,
@@ -286,8 +285,6 @@ def reallocate_residuals(work_orders: DataFrame, conf_files: DataFrame) -> tuple
         F.col("d_wbs").alias("wbs"),
         F.col("s_wbs").alias("alloc_wbs"),
         F.col("qty").cast("bigint").alias("qty"),
-        F.col("d_line").alias("line"),
-        F.col("d_fields").alias("fields"),
     )
     return pieces, _uncovered(residuals, buckets)
 
@@ -309,8 +306,7 @@ def uncovered_residuals(work_orders: DataFrame, conf_files: DataFrame) -> DataFr
     Only totals matter here, so the residuals are not paired with buckets:
     what is left is the part's residuals minus its open quantity.
     """
-    residuals = unposted_residuals(work_orders, conf_files).filter(F.col("residual") > 0)
-    return _uncovered(residuals, open_buckets(work_orders))
+    return _uncovered(unposted_residuals(work_orders, conf_files), open_buckets(work_orders))
 
 
 def run_reallocate_residuals(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -330,7 +326,9 @@ def failed_confirmations(work_orders: DataFrame, conf_files: DataFrame) -> tuple
     Returns (part, wbs, qty, alloc_wbs, line) and the uncovered parts.
     """
     pieces, uncovered = reallocate_residuals(work_orders, conf_files)
-    relined = pieces.withColumn(
+    place = ["file_name", "line_no"]
+    texts = cl.prepared_lines(conf_files, (cl.PROCESSED,)).select(*place, "fields").dropDuplicates(place)
+    relined = pieces.join(texts, place).withColumn(
         "line",
         F.array_join(
             F.transform("fields", lambda x, i: F.when(i == cl.F_QTY, F.col("qty").cast("string")).otherwise(x)), "\t"

@@ -138,7 +138,7 @@ def plate_shortage(
     return both.select(
         F.coalesce("raw_material", "code").alias("raw_material"), "parts", "pieces", "needed", "on_hand",
         F.greatest(F.col("needed") - F.col("on_hand"), F.lit(0.0)).alias("short"),
-    )
+    )
 
 
 def run_plate_shortage(spark: SparkSession, folder: str) -> DataFrame:
