@@ -154,7 +154,7 @@ def near_words(words: DataFrame, group: int = GROUP_WORDS) -> DataFrame:
     dealt = spread.join(large, blocks, "left").select(
         "word", "n", *blocks, "longer", F.coalesce(own, F.lit(0)).alias("part"), "parts",
         F.explode(F.when(F.col("parts").isNull(), F.array(F.lit(0).cast("long"))).otherwise(cells)).alias("cell"),
-    )
+    )
     # Within one part, words meet only where the part is paired with itself.
     whole = F.col("parts").isNull() | (F.col("cell") % (F.col("parts") + 1) == 0)
     dealt = dealt.withColumn("whole", whole).drop("parts")

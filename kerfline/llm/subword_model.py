@@ -252,7 +252,7 @@ def text_scores(
     return rows.drop("rare").join(rest, "row", "left").select(
         "doc_id", "held_out", "n_tokens", added("n_known", "more_known"), F.lit(train_tokens).cast("long").alias("train_tokens"),
         added("base_score", "more_base"), added("score", "more_score"),
-    )
+    )
 
 
 def run_text_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -142,7 +142,7 @@ def test_archives_round_trip(spark):
     rows = {r.page_id: r for r in web_archives.archived_pages(web_archives.read_archives(packages, span_bytes=50)).collect()}
     assert [(rows[i].record_type, rows[i].refers_to) for i in range(1, 6)] == [
         ("response", None), ("response", None), ("revisit", 1), ("revisit", 2), ("response", None)
-    ]
+    ]
     assert rows[3].payload_bytes == 9 and rows[5].payload_bytes == 100_000
     assert rows[2].payload_digest == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
     empty = web_archives.as_records(spark.createDataFrame([], "page_id long, url string, html string"))

@@ -14,7 +14,7 @@ from kerfline.llm import seekable_texts
 TEXTS = [
     None, "", "\n", "\n\n\n", "one line", "two\nlines", "a < P> <P\n>", "holds <S> a mark\nand more", "é ü\r\n日本\x0b\n",
     "long line " * 30_000, "\n".join(f"line {i} é" for i in range(50_000)), "same\ntext\n" * 9, "same\ntext\n" * 9,
-]
+]
 
 
 def expected(doc_id, text, percent=100):
