@@ -63,7 +63,11 @@ def burned_qty(parts: DataFrame, burn_archive: DataFrame, excluded_wo: tuple[str
 
     ``parts`` has one row per key-form ``part``.  Output: (part, burned).
     """
-    by_name = burned_by_name(burn_archive, excluded_wo)
+    return qty_by_nest(parts, burned_by_name(burn_archive, excluded_wo))
+
+
+def qty_by_nest(parts: DataFrame, by_name: DataFrame) -> DataFrame:
+    """The same from totals per nest name, (part_name, qty), wherever they come from."""
     keyed = parts.select("part", nest_name("part").alias("_nest"))
     joined = keyed.join(by_name, keyed["_nest"] == by_name["part_name"], "left")
     return joined.select("part", F.coalesce(F.col("qty"), F.lit(0)).cast("bigint").alias("burned"))
@@ -122,7 +126,12 @@ def burned_qty_fuzzy(
     cutoff: dt.datetime | None,
     excluded_wo: tuple[str, ...] = EXTRAS_ONLY,
 ) -> DataFrame:
-    """Burned quantity per part by the LIKE rule of :func:`fuzzy_pattern`.
+    """Burned quantity per part by the LIKE rule of :func:`fuzzy_pattern`: (part, burned), 0 when nothing matches."""
+    return qty_by_pattern(parts, burned_by_name(burn_archive, excluded_wo, cutoff))
+
+
+def qty_by_pattern(parts: DataFrame, by_name: DataFrame) -> DataFrame:
+    """The same from totals per nest name, (part_name, qty), wherever they come from.
 
     A LIKE with a leading wildcard has no equality to join on, and Spark would
     compare every part with every name.  Instead each distinct archive name
@@ -137,7 +146,6 @@ def burned_qty_fuzzy(
     # The distinct shapes are bounded by the longest part name (a few dozen
     # small integers); they become literals of the name-side expansion.
     shapes = [tuple(r) for r in keyed.select("len_a", "b_min", "len_t").distinct().collect()]
-    by_name = burned_by_name(burn_archive, excluded_wo, cutoff)
     if not shapes:
         return parts.select("part", F.lit(0).cast("bigint").alias("burned"))
 

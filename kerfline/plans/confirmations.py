@@ -23,16 +23,22 @@ from kerfline.sources import sinks, tables
 
 
 def confirmation_gap(work_orders: DataFrame, burn_archive: DataFrame) -> DataFrame:
+    """Per part of the export, how much more was burned than confirmed; see :func:`gap_to_totals`."""
+    return gap_to_totals(work_orders, burn_ops.burned_by_name(burn_archive))
+
+
+def gap_to_totals(work_orders: DataFrame, by_name: DataFrame) -> DataFrame:
     """Per part of the export, how much more was burned than confirmed.
 
-    burned counts exact nest-name matches of production burns (no time limit);
+    ``by_name`` holds the production burns per nest name, (part_name, qty), without a
+    time limit; burned counts exact matches;
     confirmed sums confirmed order rows.  Rows with a positive gap are kept,
     except for parts with more than one ``-`` that already have a confirmed
     quantity (their extra hyphen marks a revision the cutting floor books
     separately).  An open order is not required.  Output: (part, gap).
     """
     totals = order_ops.order_totals(work_orders)
-    burned = burn_ops.burned_qty(totals.select("part"), burn_archive)
+    burned = burn_ops.qty_by_nest(totals.select("part"), by_name)
     dashes = F.length("part") - F.length(F.regexp_replace("part", "-", ""))
     return (
         totals.join(burned, "part", "inner")
