@@ -95,6 +95,20 @@ def _with_block(keyed: DataFrame, cuts: DataFrame, how: str, blocks: int) -> Dat
     )
 
 
+def _carried(totals: DataFrame, aggs: Sequence[Running], values: Sequence[str]) -> DataFrame:
+    """What the earlier blocks of its group add up to, per block; there are at most twice as many totals as blocks."""
+    merge = {"sum": lambda a, b: a + b, "min": min, "max": max}
+    found, group, sums = [], None, []
+    for row in sorted(totals.collect(), key=lambda row: (repr(row["_group"]), row[BLOCK])):
+        if row["_group"] != group:
+            group, sums = row["_group"], [None] * len(values)
+        found.append((group, row[BLOCK], *sums))
+        new = [row[v] for v in values]
+        sums = [y if x is None else x if y is None else merge[a.kind](x, y) for a, x, y in zip(aggs, sums, new)]
+    types = [T.StructField(name if name in ("_group", BLOCK) else f"_c{name}", totals.schema[name].dataType) for name in totals.columns]
+    return totals.sparkSession.createDataFrame(found, T.StructType(types), verifySchema=False)
+
+
 def running(
     df: DataFrame,
     by: Sequence[str],
@@ -113,13 +127,14 @@ def running(
     spark = df.sparkSession
     n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     values = [f"_v_{a.out}" for a in aggs]
+    # The group is stored too: joins on a constant would compare every pair of rows.
+    group = F.struct(*[F.col(b).alias(f"g{i}") for i, b in enumerate(by)] or [F.lit(0).alias("g0")])
     rows = saved(
-        df.select("*", *[(F.col(a.value) if isinstance(a.value, str) else a.value).alias(v) for a, v in zip(aggs, values)]),
+        df.select("*", group.alias("_group"), *[(F.col(a.value) if isinstance(a.value, str) else a.value).alias(v) for a, v in zip(aggs, values)]),
         scratch_folder(spark, "ordered-rows"),
     )
-    group = F.struct(*[F.col(b).alias(f"g{i}") for i, b in enumerate(by)] or [F.lit(0).alias("g0")])
     key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
-    keyed = rows.select("*", group.alias("_group"), key.alias("_key"))
+    keyed = rows.select("*", key.alias("_key"))
     end = Window.currentRow if inclusive else -1
     cuts = _split_points(keyed.select("_group", "_key"), n)
     placed = _with_block(keyed, cuts, "left", n) if cuts else keyed.withColumn(BLOCK, F.lit(0))
@@ -131,8 +146,7 @@ def running(
     totals = _with_block(keyed.select("_group", "_key", *values), cuts, "inner", n).groupBy("_group", BLOCK).agg(
         *[a.expr(F.col(v)).alias(v) for a, v in zip(aggs, values)]
     )
-    earlier = Window.partitionBy("_group").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select("_group", BLOCK, *[a.expr(F.col(v)).over(earlier).alias(f"_c{v}") for a, v in zip(aggs, values)])
+    carry = _carried(totals, aggs, values)
     return local.join(F.broadcast(carry), ["_group", BLOCK], "left").select(
         *df.columns, *[_combine(a.kind, F.col(f"_c{v}"), F.col(v)).alias(a.out) for a, v in zip(aggs, values)]
     )
