@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerfline.functions.keys import key_form, nest_name, qty_or_zero
+from kerfline.operators.scan import Running, running
 from kerfline.sources import sinks, tables
 
 
@@ -120,14 +121,48 @@ def open_program_parts(work_orders: DataFrame, in_process: DataFrame) -> DataFra
     """Per nesting program, the parts of non-confirmed orders on it, in order-row order.
 
     A part appears once per (order row, in-process row) pair, so repeats stay.
-    The list is the result itself, so a program's parts are gathered in one row.
+    These pairs are never moved between tasks.  Most entries of a program are
+    its most ordered part, its main part.  For the order rows of its other
+    parts, :func:`_rows_before` counts the main part's rows before them; with
+    these counts, the task that returns a program writes out its repeats.
     """
-    orders = work_orders.filter(~F.col("is_confirmed")).select("row_no", "part", nest_name("part").alias("_nest"))
-    ip = in_process_names(in_process)
-    pairs = orders.join(ip, orders["_nest"] == ip["part_name"], "inner")
-    return pairs.groupBy("program").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("row_no", "part"))), lambda s: s["part"]).alias("parts")
+    orders = work_orders.filter(~F.col("is_confirmed")).select("row_no", "part")
+    sizes = orders.groupBy("part").agg(F.count(F.lit(1)).alias("rows"))
+    times = in_process_names(in_process).groupBy("program", "part_name").agg(F.count(F.lit(1)).alias("times"))
+    main = F.max(F.struct("rows", "part", "times")).over(Window.partitionBy("program"))
+    placed = times.join(sizes, F.col("part_name") == nest_name("part"), "inner").select("program", "part", "times", main.alias("main"))
+    found = _rows_before(orders, placed.select(F.col("main.part").alias("_main"), "part").filter("part != _main").distinct())
+
+    other = F.when(F.col("found").isNotNull(), F.struct("part", "times", "found"))
+    # The lists are short beside what is written out from them, so their size must not decide the number of tasks.
+    tasks = int(work_orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    programs = (
+        placed.withColumn("_main", F.col("main.part"))
+        .join(found, ["_main", "part"], "left")
+        .repartition(tasks, "program")
+        .groupBy("program")
+        .agg(F.max("main").alias("main"), F.collect_list(other).alias("others"))
     )
+    rows = F.transform("others", lambda o: F.transform(o["found"], lambda r: F.struct(r["row_no"], r["before"], o["part"], o["times"])))
+    before = lambda i: F.coalesce(F.get("rows", i)["before"], F.lit(0))
+    repeats = lambda part, n: F.array_repeat(part, n.cast("int"))
+    main_rows = lambda since, upto: repeats(F.col("main.part"), (upto - since) * F.col("main.times"))
+    upto_row = lambda r, i: F.concat(main_rows(before(i - 1), r["before"]), repeats(r["part"], r["times"]))
+    rest = main_rows(before(F.size("rows") - 1), F.col("main.rows"))
+    return programs.select("program", "main", F.sort_array(F.flatten(rows)).alias("rows")).select(
+        "program", F.flatten(F.concat(F.transform("rows", upto_row), F.array(rest))).alias("parts")
+    )
+
+
+def _rows_before(orders: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per pair of parts (_main, part), each order row of ``part`` and how many rows of ``_main`` come before it.
+
+    Output: (_main, part, found), with found a list of (row_no, before).
+    """
+    mains = pairs.select("_main").distinct().join(orders, F.col("_main") == F.col("part")).select("_main", F.lit(None).cast("string").alias("part"), "row_no")
+    others = pairs.join(orders, "part").select("_main", "part", "row_no")
+    counted = running(mains.unionByName(others), ["_main"], [F.col("row_no")], [Running("before", "sum", F.col("part").isNull().cast("long"))])
+    return counted.filter("part is not null").groupBy("_main", "part").agg(F.collect_list(F.struct("row_no", "before")).alias("found"))
 
 
 def run_open_program_parts(spark: SparkSession, folder: str) -> DataFrame:

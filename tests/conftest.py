@@ -73,3 +73,22 @@ def assert_same_rows(df, sql: str, con) -> None:
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
         assert g == w, f"row {i}: {g} != {w}"
+
+
+def _plan_nodes(node):
+    """The nodes of an executed plan, those inside adaptive stages included."""
+    yield node
+    kind, children = node.getClass().getSimpleName(), node.children()
+    if kind == "AdaptiveSparkPlanExec":
+        yield from _plan_nodes(node.executedPlan())
+    elif kind.endswith("QueryStageExec"):
+        yield from _plan_nodes(node.plan())
+    for i in range(children.size()):
+        yield from _plan_nodes(children.apply(i))
+
+
+def shuffled_bytes(df) -> int:
+    """Runs ``df`` and adds up the bytes its plan passed between tasks, before compression."""
+    df.collect()
+    nodes = _plan_nodes(df._jdf.queryExecution().executedPlan())
+    return sum(n.metrics().apply("dataSize").value() for n in nodes if n.getClass().getSimpleName() == "ShuffleExchangeExec")
