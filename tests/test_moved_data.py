@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from kerfline.plans import programs
+from kerfline.operators import conf_lines as cl
+from kerfline.plans import programs, templates
 
 from .conftest import shuffled_bytes
 
 
+@pytest.fixture
+def large_tables(spark):
+    """Joins as between tables too large to broadcast."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)
+
+
 def test_program_parts_do_not_move_every_pair(spark):
     # Made up: 600 orders of two parts, alternating, and 100 programs with the first part; two have both, one of them twice.
     order = F.when(F.col("id") % 2 == 0, "1000001A-X1").otherwise("1000001A-X2")
@@ -20,3 +32,19 @@ def test_program_parts_do_not_move_every_pair(spark):
     assert got["1"] == ["1000001A-X1", "1000001A-X2", "1000001A-X2"] * 300
     assert all(got[str(i)] == ["1000001A-X1"] * 300 for i in range(2, 100))
     assert shuffled_bytes(found) < 300_000
+
+
+def _history(spark):
+    """Made up: 4,000 sent lines of two parts, in one file."""
+    part = F.concat(F.lit("1000001A-X"), F.col("id") % 2)
+    line = F.concat(part, F.lit("\t0010\tD-1\tEA\t2\tPROD\tPL1\tD-1\t3.0\tM2\tG7\tHS01\t"), F.lpad(F.col("id").cast("string"), 100, "x"))
+    return spark.range(4000).select(
+        F.lit("processed").alias("dir"), F.lit("Production_20260101000000.ready").alias("file_name"), F.col("id").cast("int").alias("line_no"), line.alias("line")
+    )
+
+
+def test_name_matching_moves_one_line_per_name(spark, large_tables):
+    parts = spark.createDataFrame([("1000001A-X0",), ("1000001A-X1",)], "part string")
+    found = templates.match_name_variants(parts, cl.prepared_lines(_history(spark)))
+    assert {(r.part, r.line_no) for r in found.collect()} == {("1000001A-X0", 3998), ("1000001A-X1", 3999)}
+    assert shuffled_bytes(found) < 100_000
