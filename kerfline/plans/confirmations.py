@@ -403,7 +403,8 @@ def rebuild_confirmations(
     subtotals = demand_ops.demand_subtotals(kept)
     lines = cl.prepared_lines(conf_files, (cl.PROCESSED, cl.DELETED))
     templates = match_name_variants(subtotals.select("part").distinct(), lines)
-    t = templates.select("part", "fields")
+    # Both outputs need the templates; stored, they are matched only once.
+    t = sinks.saved(templates.select("part", "fields"), scratch_folder(demand.sparkSession, "templates"))
     joined = subtotals.join(t, "part", "left")
     good = joined.filter(cl.scalable_template())
     loc = cl.remapped_location(cl.field(cl.F_LOC), cl.field(cl.F_PLANT), cl.field(cl.F_MATERIAL))

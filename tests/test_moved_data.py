@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerfline.operators import conf_lines as cl
-from kerfline.plans import programs, templates
+from kerfline.plans import confirmations, programs, templates
+from kerfline.sources import tables
 
 from .conftest import shuffled_bytes
 
@@ -48,3 +49,13 @@ def test_name_matching_moves_one_line_per_name(spark, large_tables):
     found = templates.match_name_variants(parts, cl.prepared_lines(_history(spark)))
     assert {(r.part, r.line_no) for r in found.collect()} == {("1000001A-X0", 3998), ("1000001A-X1", 3999)}
     assert shuffled_bytes(found) < 100_000
+
+
+def test_rebuild_reads_templates_once(spark, large_tables):
+    demand = spark.sql("SELECT 1L AS row_no, 'O1' AS order_no, '1000001A-X1' AS part, 4D AS qty, 'D-1' AS wbs, 'HS01' AS plant, 'S' AS status")
+    none = spark.sql("SELECT '' AS part_name, '' AS program, '' AS machine").limit(0)
+    burns = spark.createDataFrame([], "arc_id long, part_name string, wo string, qty long, trans_type string, arc_ts timestamp_ntz")
+    lines, missing = confirmations.rebuild_confirmations(tables.demand_rows(demand), none, none, _history(spark), burns)
+    assert [(r.part, r.qty, str(r.area)) for r in lines.collect()] == [("1000001A-X1", 4, "6.000")]
+    assert missing.count() == 0
+    assert shuffled_bytes(lines) + shuffled_bytes(missing) < 100_000
