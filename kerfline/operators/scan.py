@@ -127,10 +127,11 @@ def running(
     spark = df.sparkSession
     n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     values = [f"_v_{a.out}" for a in aggs]
+    inputs = [a.value if isinstance(a.value, str) else f"_in_{a.out}" for a in aggs]
     # The group is stored too: joins on a constant would compare every pair of rows.
     group = F.struct(*[F.col(b).alias(f"g{i}") for i, b in enumerate(by)] or [F.lit(0).alias("g0")])
     rows = saved(
-        df.select("*", group.alias("_group"), *[(F.col(a.value) if isinstance(a.value, str) else a.value).alias(v) for a, v in zip(aggs, values)]),
+        df.select("*", group.alias("_group"), *[a.value.alias(i) for a, i in zip(aggs, inputs) if not isinstance(a.value, str)]),
         scratch_folder(spark, "ordered-rows"),
     )
     key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
@@ -139,12 +140,12 @@ def running(
     cuts = _split_points(keyed.select("_group", "_key"), n)
     placed = _with_block(keyed, cuts, "left", n) if cuts else keyed.withColumn(BLOCK, F.lit(0))
     within = Window.partitionBy("_group", BLOCK).orderBy("_key").rowsBetween(Window.unboundedPreceding, end)
-    local = placed.select(*df.columns, "_group", BLOCK, *[a.expr(F.col(v)).over(within).alias(v) for a, v in zip(aggs, values)])
+    local = placed.select(*df.columns, "_group", BLOCK, *[a.expr(F.col(i)).over(within).alias(v) for a, i, v in zip(aggs, inputs, values)])
     if not cuts:
         return local.select(*df.columns, *[_combine(a.kind, F.lit(None), F.col(v)).alias(a.out) for a, v in zip(aggs, values)])
 
-    totals = _with_block(keyed.select("_group", "_key", *values), cuts, "inner", n).groupBy("_group", BLOCK).agg(
-        *[a.expr(F.col(v)).alias(v) for a, v in zip(aggs, values)]
+    totals = _with_block(keyed.select("_group", "_key", *dict.fromkeys(inputs)), cuts, "inner", n).groupBy("_group", BLOCK).agg(
+        *[a.expr(F.col(i)).alias(v) for a, i, v in zip(aggs, inputs, values)]
     )
     carry = _carried(totals, aggs, values)
     return local.join(F.broadcast(carry), ["_group", BLOCK], "left").select(
@@ -170,50 +171,52 @@ def pair_overlaps(
     the current lot, a lot's remainder serves the next demand", and unmet
     demand or unused supply simply has no partner.
 
+    Output columns are ``d_*`` for demand columns, ``s_*`` for supply columns and
+    ``qty``.
+    """
+    ends = interval_ends(demand, supply, by, demand_order, supply_order, demand_qty, supply_qty)
+    keep = [F.col(f"d.{c}").alias(f"d_{c}") for c in demand.columns] + [F.col(f"s.{c}").alias(f"s_{c}") for c in supply.columns]
+    return ends.filter(F.col("qty") > 0).select(*keep, "qty")
+
+
+def interval_ends(
+    demand: DataFrame,
+    supply: DataFrame,
+    by: Sequence[str],
+    demand_order: Sequence[Column],
+    supply_order: Sequence[Column],
+    demand_qty: str = "qty",
+    supply_qty: str = "qty",
+    demand_keep: Sequence[str] | None = None,
+    supply_keep: Sequence[str] | None = None,
+) -> DataFrame:
+    """The ends of all intervals of :func:`pair_overlaps`, with the demand and the supply row that meet there.
+
     The pairs are found without comparing every demand with every lot: the
-    interval ends of both sides are merged into one ordered stream, and at each
-    end the number of demand and supply ends seen before it names the one
-    demand row and the one supply row whose overlap ends there.  Output columns
-    are ``d_*`` for demand columns, ``s_*`` for supply columns and ``qty``.
+    interval ends of both sides are merged into one ordered stream.  At each end,
+    the demand row and the supply row that end there or next are the ones whose
+    overlap ends there.  They travel with the stream, so no join looks them up.
+
+    Output: ``d`` and ``s``, structs with the interval (_lo, _hi] of the demand and
+    the supply row and their columns, or those in ``demand_keep`` and
+    ``supply_keep`` (null after the last row of a group); ``qty``, the length of
+    their overlap (0 or null if there is none); and ``ends_demand``, true once per
+    demand row.
     """
-    d = running(
-        demand,
-        by,
-        demand_order,
-        [Running("_hi", "sum", demand_qty), Running("_k", "sum", F.lit(1))],
-    ).withColumn("_lo", F.col("_hi") - F.col(demand_qty))
-    s = running(
-        supply,
-        by,
-        supply_order,
-        [Running("_hi", "sum", supply_qty), Running("_k", "sum", F.lit(1))],
-    ).withColumn("_lo", F.col("_hi") - F.col(supply_qty))
-
-    events = d.select(*by, F.col("_hi").alias("_e"), F.lit(0).alias("_side")).unionByName(
-        s.select(*by, F.col("_hi").alias("_e"), F.lit(1).alias("_side"))
-    )
-    ev = running(
-        events,
-        by,
-        [F.col("_e"), F.col("_side")],
-        [
-            Running("_nd", "sum", (F.col("_side") == 0).cast("long")),
-            Running("_ns", "sum", (F.col("_side") == 1).cast("long")),
-        ],
-        inclusive=False,
-    ).select(*by, (F.col("_nd") + 1).alias("_dk"), (F.col("_ns") + 1).alias("_sk"))
-
-    dd = d.select(*[F.col(c).alias(f"d_{c}") for c in d.columns])
-    ss = s.select(*[F.col(c).alias(f"s_{c}") for c in s.columns])
-    j = ev.join(
-        dd,
-        [F.col(b).eqNullSafe(F.col(f"d_{b}")) for b in by] + [F.col("_dk") == F.col("d__k")],
-        "inner",
-    ).join(
-        ss,
-        [F.col(b).eqNullSafe(F.col(f"s_{b}")) for b in by] + [F.col("_sk") == F.col("s__k")],
-        "inner",
-    )
-    amount = F.least(F.col("d__hi"), F.col("s__hi")) - F.greatest(F.col("d__lo"), F.col("s__lo"))
-    keep = [f"d_{c}" for c in demand.columns] + [f"s_{c}" for c in supply.columns]
-    return j.select(*keep, amount.alias("qty")).filter(F.col("qty") > 0)
+
+    def side(number: int, name: str, rows: DataFrame, order: Sequence[Column], qty: str, keep: Sequence[str] | None) -> DataFrame:
+        upto = running(rows, by, order, [Running("_hi", "sum", qty)])
+        row = F.struct("_hi", (F.col("_hi") - F.col(qty)).alias("_lo"), *(rows.columns if keep is None else keep))
+        return upto.select(*by, F.col("_hi").alias("_e"), F.lit(number).alias("_side"), row.alias(name))
+
+    d = side(0, "_d", demand, demand_order, demand_qty, demand_keep)
+    s = side(1, "_s", supply, supply_order, supply_qty, supply_keep)
+    if d.schema["_e"].dataType == T.LongType() and s.schema["_e"].dataType == T.DecimalType(38, 0):
+        # No demand ends beyond the largest long, and longs sort and store much faster.
+        s = s.withColumn("_e", F.least("_e", F.lit(2**63 - 1)).cast("long"))
+    ends = d.unionByName(s, allowMissingColumns=True)
+    # Backwards, the least row so far is the next one to end.
+    met = running(ends, by, [-F.col("_e"), -F.col("_side")], [Running("d", "min", "_d"), Running("s", "min", "_s")])
+    amount = F.least("d._hi", "s._hi") - F.greatest("d._lo", "s._lo")
+    both = F.col("d").isNotNull() & F.col("s").isNotNull()
+    return met.select("d", "s", F.when(both, amount).alias("qty"), (F.col("_side") == 0).alias("ends_demand"))

@@ -13,7 +13,7 @@ from kerfline.operators import demand as demand_ops
 from kerfline.operators import inbox as inbox_ops
 from kerfline.operators.allocation import consume_in_order
 from kerfline.operators.orders import order_totals
-from kerfline.operators.scan import Running, pair_overlaps, running
+from kerfline.operators.scan import Running, interval_ends, running
 from kerfline.plans.confirmations import confirmation_gap
 from kerfline.plans.programs import active_programs, in_process_names
 from kerfline.plans.stock import allocate_transfers
@@ -159,7 +159,7 @@ def _cut_rows(burn_archive: DataFrame) -> DataFrame:
 
 def _sent_lines(conf_files: DataFrame) -> DataFrame:
     """Sent confirmation lines with a whole quantity: (file_name, line_no, name, qty), by short name."""
-    lines = conf_files.filter(F.col("dir") == cl.PROCESSED).withColumn("fields", F.split("line", "\t", -1))
+    lines = conf_files.filter(F.col("dir") == cl.PROCESSED).withColumn("fields", F.split("line", "\t", 6))
     qty = F.coalesce(cl.field(cl.F_QTY).try_cast("decimal(28,0)"), F.lit("9" * 28).cast("decimal(28,0)"))
     return (
         lines.filter((F.size("fields") >= 5) & cl.field(cl.F_QTY).rlike(r"\A[0-9]+\z"))
@@ -190,17 +190,19 @@ def confirmation_delay(burn_archive: DataFrame, conf_files: DataFrame) -> DataFr
     digits = F.regexp_extract("file_name", "^Production_([0-9]{14})", 1)
     sent_at = F.regexp_replace(digits, "^(....)(..)(..)(..)(..)(..)$", "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
     sent = _sent_lines(conf_files).withColumn("sent_at", sent_at).filter("sent_at is not null and qty > 0")
-    cut = _cut_rows(burn_archive)
-    month = lambda time: F.date_format(time, "yyyy-MM").alias("month")
-    pairs = pair_overlaps(cut, sent, ["name"], [F.col("arc_ts"), F.col("arc_id")], [F.col("sent_at"), F.col("file_name"), F.col("line_no")])
-    hours = F.timestamp_diff("MICROSECOND", F.col("d_arc_ts"), F.col("s_sent_at")) / 3.6e9
-    delays = pairs.groupBy(month("d_arc_ts"), hours.alias("hours")).agg(F.sum("qty").cast("bigint").alias("pieces"))
+    orders = [F.col("arc_ts"), F.col("arc_id")], [F.col("sent_at"), F.col("file_name"), F.col("line_no")]
+    ends = interval_ends(_cut_rows(burn_archive), sent, ["name"], *orders, demand_keep=["arc_ts"], supply_keep=["sent_at"])
+    hours = F.when(F.col("qty") > 0, F.timestamp_diff("MICROSECOND", F.col("d.arc_ts"), F.col("s.sent_at")) / 3.6e9)
+    # Cut pieces are counted where their row ends; those without a partner have no delay.
+    delays = ends.filter("d is not null").groupBy(F.date_format("d.arc_ts", "yyyy-MM").alias("month"), hours.alias("hours")).agg(
+        F.sum(F.when(hours.isNotNull(), F.col("qty")).otherwise(0)).cast("bigint").alias("pieces"), F.sum(F.when(F.col("ends_demand"), F.col("d._hi") - F.col("d._lo")).otherwise(0)).alias("cut")
+    )
     ranked = running(delays, ["month"], [F.col("hours")], [Running("_upto", "sum", "pieces")])
-    totals = ranked.groupBy("month").agg(F.sum("pieces").alias("sent"), F.sum(F.when(F.col("hours") < 0, F.col("pieces")).otherwise(0)).alias("early"))
+    early = F.when(F.col("hours") < 0, F.col("pieces")).otherwise(0)
+    totals = ranked.groupBy("month").agg(F.sum("cut").alias("cut"), F.sum("pieces").alias("sent"), F.sum(early).alias("early"))
     least = lambda share: F.min(F.when(10 * F.col("_upto") >= share * F.col("sent"), F.col("hours")))
-    waits = ranked.join(totals, "month").groupBy("month", "sent", "early").agg(least(5).alias("median_hours"), least(9).alias("p90_hours"))
-    months = cut.groupBy(month("arc_ts")).agg(F.sum("qty").alias("cut"))
-    return months.join(waits, "month", "left").fillna(0, ["sent", "early"]).select("month", "cut", "sent", "early", "median_hours", "p90_hours")
+    waits = totals.join(ranked.select("month", "hours", "_upto"), "month", "left").groupBy("month", "cut", "sent", "early")
+    return waits.agg(least(5).alias("median_hours"), least(9).alias("p90_hours"))
 
 
 def run_confirmation_delay(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerfline.operators import conf_lines as cl
+from kerfline.operators.allocation import fill_from_supply
 from kerfline.plans import confirmations, programs, templates
 from kerfline.sources import tables
 
@@ -59,3 +60,10 @@ def test_rebuild_reads_templates_once(spark, large_tables):
     assert [(r.part, r.qty, str(r.area)) for r in lines.collect()] == [("1000001A-X1", 4, "6.000")]
     assert missing.count() == 0
     assert shuffled_bytes(lines) + shuffled_bytes(missing) < 100_000
+
+
+def test_supply_is_found_without_shuffled_joins(spark, large_tables):
+    rows = lambda values: spark.createDataFrame(values, "part string, id int, qty long")
+    pairs = fill_from_supply(rows([("A", 1, 3), ("A", 2, 4)]), rows([("A", 1, 5), ("B", 1, 1)]), "part", [F.col("id")], [F.col("id")])
+    assert sorted((r.d_id, r.s_id, r.qty) for r in pairs.collect()) == [(1, 1, 3), (2, 1, 2)]
+    assert "SortMergeJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
