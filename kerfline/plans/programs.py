@@ -117,6 +117,10 @@ def run_inactive_parts(spark: SparkSession, folder: str) -> DataFrame:
     return inactive_parts(wo, tables.read_table(spark, folder, tables.IN_PROCESS))
 
 
+# Programs with the same two frequent parts are dealt to so many tasks, each with a copy of the second part's list.
+LIST_COPIES = 4
+
+
 def open_program_parts(work_orders: DataFrame, in_process: DataFrame) -> DataFrame:
     """Per nesting program, the parts of non-confirmed orders on it, in order-row order.
 
@@ -124,26 +128,37 @@ def open_program_parts(work_orders: DataFrame, in_process: DataFrame) -> DataFra
     These pairs are never moved between tasks.  Most entries of a program are
     its most ordered part, its main part.  For the order rows of its other
     parts, :func:`_rows_before` counts the main part's rows before them; with
-    these counts, the task that returns a program writes out its repeats.
+    these counts, the task that returns a program writes out its repeats.  It
+    is the task that has the list of the program's second part, so that only
+    the short lists of any further parts move to their programs.
     """
     orders = work_orders.filter(~F.col("is_confirmed")).select("row_no", "part")
     sizes = orders.groupBy("part").agg(F.count(F.lit(1)).alias("rows"))
     times = in_process_names(in_process).groupBy("program", "part_name").agg(F.count(F.lit(1)).alias("times"))
-    main = F.max(F.struct("rows", "part", "times")).over(Window.partitionBy("program"))
-    placed = times.join(sizes, F.col("part_name") == nest_name("part"), "inner").select("program", "part", "times", main.alias("main"))
-    found = _rows_before(orders, placed.select(F.col("main.part").alias("_main"), "part").filter("part != _main").distinct())
+    most = lambda part: F.max(part).over(Window.partitionBy("program"))
+    part = F.struct("rows", "part", "times")
+    placed = times.join(sizes, F.col("part_name") == nest_name("part"), "inner").withColumn("main", most(part)).withColumn("_main", F.col("main.part"))
+    placed = placed.withColumn("second", most(F.when(F.col("part") != F.col("_main"), part)))
+    found = _rows_before(orders, placed.select("_main", "part").filter("part != _main").distinct())
 
-    other = F.when(F.col("found").isNotNull(), F.struct("part", "times", "found"))
-    # The lists are short beside what is written out from them, so their size must not decide the number of tasks.
-    tasks = int(work_orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    further = F.when((F.col("part") != F.col("_main")) & (F.col("part") != F.col("second.part")), F.col("part"))
     programs = (
-        placed.withColumn("_main", F.col("main.part"))
-        .join(found, ["_main", "part"], "left")
-        .repartition(tasks, "program")
+        placed.withColumn("_part", further)
+        .join(found, ["_main", "_part"], "left")
         .groupBy("program")
-        .agg(F.max("main").alias("main"), F.collect_list(other).alias("others"))
+        .agg(F.max("main").alias("main"), F.max("second").alias("second"), F.collect_list(F.when(F.col("found").isNotNull(), F.struct("part", "times", "found"))).alias("further"))
     )
-    rows = F.transform("others", lambda o: F.transform(o["found"], lambda r: F.struct(r["row_no"], r["before"], o["part"], o["times"])))
+    # Programs of one part need no list: their key, which no part has, spreads them over the tasks.  The lists are
+    # short beside what is written out from them, so their size must not decide the number of tasks.
+    tasks = int(work_orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = programs.withColumn("_main", F.col("main.part")).withColumn("_part", F.coalesce("second.part", F.concat(F.lit(" "), "program")))
+    keyed = keyed.withColumn("_copy", F.pmod(F.xxhash64("program"), F.lit(LIST_COPIES)).cast("int"))
+    copies = found.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(LIST_COPIES - 1))))
+    keys = ["_main", "_part", "_copy"]
+    programs = keyed.repartition(tasks, *keys).join(copies.repartition(tasks, *keys), keys, "left")
+    second = F.when(F.col("found").isNotNull(), F.struct("second.part", "second.times", "found"))
+    others = F.concat("further", F.array_compact(F.array(second)))
+    rows = F.transform(others, lambda o: F.transform(o["found"], lambda r: F.struct(r["row_no"], r["before"], o["part"], o["times"])))
     before = lambda i: F.coalesce(F.get("rows", i)["before"], F.lit(0))
     repeats = lambda part, n: F.array_repeat(part, n.cast("int"))
     main_rows = lambda since, upto: repeats(F.col("main.part"), (upto - since) * F.col("main.times"))
@@ -157,12 +172,12 @@ def open_program_parts(work_orders: DataFrame, in_process: DataFrame) -> DataFra
 def _rows_before(orders: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per pair of parts (_main, part), each order row of ``part`` and how many rows of ``_main`` come before it.
 
-    Output: (_main, part, found), with found a list of (row_no, before).
+    Output: (_main, _part, found), with found a list of (row_no, before).
     """
     mains = pairs.select("_main").distinct().join(orders, F.col("_main") == F.col("part")).select("_main", F.lit(None).cast("string").alias("part"), "row_no")
     others = pairs.join(orders, "part").select("_main", "part", "row_no")
     counted = running(mains.unionByName(others), ["_main"], [F.col("row_no")], [Running("before", "sum", F.col("part").isNull().cast("long"))])
-    return counted.filter("part is not null").groupBy("_main", "part").agg(F.collect_list(F.struct("row_no", "before")).alias("found"))
+    return counted.filter("part is not null").groupBy("_main", F.col("part").alias("_part")).agg(F.collect_list(F.struct("row_no", "before")).alias("found"))
 
 
 def run_open_program_parts(spark: SparkSession, folder: str) -> DataFrame:

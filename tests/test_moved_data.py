@@ -24,15 +24,15 @@ def large_tables(spark):
 
 
 def test_program_parts_do_not_move_every_pair(spark):
-    # Made up: 600 orders of two parts, alternating, and 100 programs with the first part; two have both, one of them twice.
-    order = F.when(F.col("id") % 2 == 0, "1000001A-X1").otherwise("1000001A-X2")
-    orders = spark.range(600).select(F.col("id").alias("row_no"), order.alias("part"), F.lit(False).alias("is_confirmed"))
-    placed = [("1000001A_X1", str(i)) for i in range(100)] + [("1000001a_x2 ", "0"), ("1000001A_X2", "1"), ("1000001A_X2", "1")]
+    # Made up: 600 orders of two parts, alternating, then one of a third, and 100 programs with the first part; some have others too.
+    order = F.when(F.col("id") == 600, "1000001A-X3").when(F.col("id") % 2 == 0, "1000001A-X1").otherwise("1000001A-X2")
+    orders = spark.range(601).select(F.col("id").alias("row_no"), order.alias("part"), F.lit(False).alias("is_confirmed"))
+    placed = [("1000001A_X1", str(i)) for i in range(100)] + [("1000001a_x2 ", "0"), ("1000001A_X2", "1"), ("1000001A_X2", "1"), ("1000001A_X3", "1"), ("1000001A_X1", None)]
     found = programs.open_program_parts(orders, spark.createDataFrame(placed, "part_name string, program string"))
     got = {r.program: r.parts for r in found.collect()}
     assert got["0"] == ["1000001A-X1", "1000001A-X2"] * 300
-    assert got["1"] == ["1000001A-X1", "1000001A-X2", "1000001A-X2"] * 300
-    assert all(got[str(i)] == ["1000001A-X1"] * 300 for i in range(2, 100))
+    assert got["1"] == ["1000001A-X1", "1000001A-X2", "1000001A-X2"] * 300 + ["1000001A-X3"]
+    assert all(got[program] == ["1000001A-X1"] * 300 for program in [None, *map(str, range(2, 100))])
     assert shuffled_bytes(found) < 300_000
 
 
