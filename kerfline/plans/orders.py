import_order_files: read only the columns that the files use

Symptom: import_order_files spent nearly all its time parsing small CSV files; 572,000 rows kept a stage busy for 103 task seconds.
Evidence: Each row was read as 201 columns. Spark's CSV reader raises and catches an error for every column that a row lacks, about 190 a row here.
Fix: A quick scan finds the last column in use, and the full read then asks for the columns up to that one. The quick scan leaves a column out, so that the parser fills up short rows itself. Rows, headers and rejected files stay as they were.
Effect: at 1 GB of input CPU 1804 -> 613 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.72 GB, longest task 141 -> 13 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 11022 -> 2238 s, shuffle 2.26 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 10.44 GB, longest task 746 -> 27 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 2101 -> 733 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.72 GB, longest task 187 -> 14 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -32,7 +32,7 @@ def import_order_files(spark: SparkSession, paths: str | list[str], out: str | N
     """Work orders from export files, bound by their headers and written to ``out``/table.
 
     Rows without a usable quantity go to ``out``/rejected, and files that lack a header,
-    with what they lack, to ``out``/unread.  The files are read once, into ``out``/rows.
+    with what they lack, to ``out``/unread.  All three come from the rows kept in ``out``/rows.
     """
     out = sinks.output_folder(spark, out, "order-files")
     rows = order_files.read_by_header(spark, paths, order_files.ORDER_HEADERS)

@@ -2,7 +2,8 @@
 
 Exports differ in the order and number of their columns.  A CSV file whose cells may
 hold line breaks is read by one task from its first line on, so that task finds the
-header there and picks the columns by it: one scan, and no list of headers on the driver.
+header there and picks the columns by it: no list of headers on the driver.  A quick scan
+finds the number of columns in use first, as every column that a row lacks is dear to read.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from kerfline.functions.keys import key_form, order_class
@@ -29,6 +30,23 @@ MOST_COLUMNS = 200
 TOO_WIDE = "(more columns than can be read)"
 
 
+def _csv(spark: SparkSession, cells: Sequence[str]) -> DataFrameReader:
+    schema = ", ".join(f"{c} string" for c in cells)
+    return spark.read.schema(schema).options(header="false", multiLine="true", quote='"', escape='"')
+
+
+def _columns_in_use(spark: SparkSession, paths: str | list[str], cells: Sequence[str]) -> int:
+    """The number of ``cells`` up to the last one that any row fills, at least 1.
+
+    With a column left out, the parser gives each row all the others, and Spark doesn't raise
+    an error for each that a row lacks.  It may then misread what follows a row of even more
+    cells.  Headers come first in their files, so they always count in full.
+    """
+    rows = _csv(spark, [*cells, "left_out"]).option("columnPruning", "true").csv(paths)
+    last = F.greatest(F.lit(1), *[F.when(F.col(c).isNotNull(), i) for i, c in enumerate(cells, 1)])
+    return rows.agg(F.max(last)).first()[0] or 1
+
+
 def read_by_header(spark: SparkSession, paths: str | Sequence[str], headers: dict[str, str], most_columns: int = MOST_COLUMNS) -> DataFrame:
     """file, missing and one text column per key of ``headers``, from CSV files or folders of them.
 
@@ -38,12 +56,11 @@ def read_by_header(spark: SparkSession, paths: str | Sequence[str], headers: dic
     A file without a single line gives nothing.
     """
     cells = [f"c{i}" for i in range(most_columns + 1)]
-    raw = (
-        spark.read.schema(", ".join(f"{c} string" for c in cells))
-        .options(header="false", multiLine="true", quote='"', escape='"')
-        .csv(paths if isinstance(paths, str) else list(paths))
-        .select(F.col("_metadata.file_path").alias("file"), *cells)
-    )
+    paths = paths if isinstance(paths, str) else list(paths)
+    raw = _csv(spark, cells).csv(paths)
+    # Listed after raw, so that it knows each of its files.
+    cells = cells[: _columns_in_use(spark, paths, cells)]
+    raw = raw.select(F.col("_metadata.file_path").alias("file"), *cells)
 
     def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, places, missing = None, [], []
@@ -59,7 +76,7 @@ def read_by_header(spark: SparkSession, paths: str | Sequence[str], headers: dic
                     header[0] = (header[0] or "").removeprefix("﻿")
                     found = {name: i for i, name in enumerate(header)}  # the last one stays
                     missing = [name for name in headers.values() if name not in found]
-                    if header[-1] is not None:
+                    if len(header) > most_columns and header[-1] is not None:
                         missing = [TOO_WIDE]
                     if missing:
                         empty = [pa.array([None], pa.string())] * len(headers)

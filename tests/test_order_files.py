@@ -5,6 +5,7 @@ from __future__ import annotations
 from kerfline.operators.wbs_map import apply_wbs_diff
 from kerfline.plans.orders import import_order_files
 from kerfline.plans.wbs_sync import plate_work_orders
+from kerfline.sources.order_files import ORDER_HEADERS, TOO_WIDE, read_by_header
 
 HEADERS = "Order,Material Number,Material description,Order quantity (GMEIN),WBS Element,Occurrence,Plant"
 
@@ -46,3 +47,22 @@ def test_an_export_feeds_the_wbs_map(spark, tmp_path):
     orders = plate_work_orders(import_order_files(spark, str(tmp_path / "orders.csv"), str(tmp_path / "out")))
     found = apply_wbs_diff(orders, held).collect()
     assert {(r.part, r.qty_req, r.qty_conf) for r in found} == {("1000001A-X", 10, 6), ("1000001A-Y", 2, None)}
+
+
+def test_only_columns_in_use_are_read(spark, tmp_path):
+    # Made up: a row that is longer than any header may be, with quotes in its last cells, and a file with too many columns.
+    (tmp_path / "a.csv").write_text(f'{HEADERS}\n1,1A-X,PL,1,,,HS01\n2,1A-Y,PL,2,,,HS01,,,"","a ""b""","","c,d"\n3,1A-Z,"PL\n1",3\n')
+    rows = read_by_header(spark, str(tmp_path / "a.csv"), ORDER_HEADERS)
+    assert [(r.order_no, r.part, r.descr, r.plant) for r in rows.collect()] == [("1", "1A-X", "PL", "HS01"), ("2", "1A-Y", "PL", "HS01"), ("3", "1A-Z", "PL\n1", None)]
+    file_and_cells = rows._jdf.queryExecution().executedPlan().collectLeaves().head().output().size()
+    assert file_and_cells == 1 + 13
+
+    (tmp_path / "b.csv").write_text(f"{HEADERS},More,Most\n4,1A-W,PL,4\n")
+    found = read_by_header(spark, str(tmp_path), ORDER_HEADERS, most_columns=8).collect()
+    assert [r.part for r in found if r.missing is None] == ["1A-X", "1A-Y", "1A-Z"]
+    assert [(r.file.rpartition("/")[2], r.missing) for r in found if r.missing] == [("b.csv", [TOO_WIDE])]
+
+
+def test_files_without_cells_give_nothing(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("")
+    assert read_by_header(spark, str(tmp_path), ORDER_HEADERS).collect() == []
