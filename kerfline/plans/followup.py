confirmation_delay: order only the delays around the two percentiles

Symptom: The last part of confirmation_delay went over all pairs of a cut and a sent piece four times and sorted them twice to pick two delays a month.
Evidence: On the large table set the 1.17 million different delays were read for split points, for block totals, for month totals and for the running count, which was then joined with the month totals by a sort-merge join.
Fix: Pieces are added up by month and whole hour first. These few sums give the month totals and the hour in which each percentile lies. Only the delays within those hours are put in order. Results are the same.
Effect: at 1 GB of input CPU 1490 -> 1237 s, shuffle 3.48 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 4.33 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 7482 -> 5258 s, shuffle 20.99 -> 18.86 GB, spill 0.00 -> 0.00 GB, read 27.41 -> 25.82 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 1544 -> 738 MB; with hot keys, at 1 GB of input CPU 1903 -> 1605 s, shuffle 3.42 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 4.30 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -17,7 +17,9 @@ from kerfline.operators.scan import Running, interval_ends, running
 from kerfline.plans.confirmations import confirmation_gap
 from kerfline.plans.programs import active_programs, in_process_names
 from kerfline.plans.stock import allocate_transfers
+from kerfline.session import scratch_folder
 from kerfline.sources import tables
+from kerfline.sources.sinks import saved
 
 
 def heat_trace(stock_history: DataFrame, in_process: DataFrame, order_export: DataFrame) -> DataFrame:
@@ -197,12 +199,22 @@ def confirmation_delay(burn_archive: DataFrame, conf_files: DataFrame) -> DataFr
     delays = ends.filter("d is not null").groupBy(F.date_format("d.arc_ts", "yyyy-MM").alias("month"), hours.alias("hours")).agg(
         F.sum(F.when(hours.isNotNull(), F.col("qty")).otherwise(0)).cast("bigint").alias("pieces"), F.sum(F.when(F.col("ends_demand"), F.col("d._hi") - F.col("d._lo")).otherwise(0)).alias("cut")
     )
-    ranked = running(delays, ["month"], [F.col("hours")], [Running("_upto", "sum", "pieces")])
-    early = F.when(F.col("hours") < 0, F.col("pieces")).otherwise(0)
-    totals = ranked.groupBy("month").agg(F.sum("cut").alias("cut"), F.sum("pieces").alias("sent"), F.sum(early).alias("early"))
-    least = lambda share: F.min(F.when(10 * F.col("_upto") >= share * F.col("sent"), F.col("hours")))
-    waits = totals.join(ranked.select("month", "hours", "_upto"), "month", "left").groupBy("month", "cut", "sent", "early")
-    return waits.agg(least(5).alias("median_hours"), least(9).alias("p90_hours"))
+    scratch = scratch_folder(burn_archive.sparkSession, "delays")
+    delays = saved(delays.withColumn("hour", F.floor("hours")), f"{scratch}/delays")
+    # Whole hours are few however much was cut, and tell where in each month the two shares are reached.
+    by_hour = saved(delays.groupBy("month", "hour").agg(F.sum("cut").alias("cut"), F.sum("pieces").alias("pieces")), f"{scratch}/hours")
+    early = F.when(F.col("hour") < 0, F.col("pieces")).otherwise(0)
+    totals = by_hour.groupBy("month").agg(F.sum("cut").alias("cut"), F.sum("pieces").alias("sent"), F.sum(early).alias("early"))
+    month = Window.partitionBy("month")
+    hours_of = by_hour.select("month", "hour", "pieces", F.sum("pieces").over(month).alias("sent"), F.sum("pieces").over(month.orderBy("hour")).alias("upto"))
+    hours_of = hours_of.withColumn("before", F.col("upto") - F.col("pieces"))
+    reached = lambda share, pieces: 10 * pieces >= share * F.col("sent")
+    within = lambda share: reached(share, F.col("upto")) & ~reached(share, F.col("before"))
+    near = delays.join(F.broadcast(hours_of.filter(within(5) | within(9)).drop("pieces", "upto")), ["month", "hour"])
+    # Only the delays within these hours need their exact order.
+    ranked = running(near, ["month", "hour"], [F.col("hours")], [Running("_upto", "sum", "pieces")])
+    least = lambda share: F.min(F.when(reached(share, F.col("before") + F.col("_upto")), F.col("hours")))
+    return totals.join(ranked.groupBy("month").agg(least(5).alias("median_hours"), least(9).alias("p90_hours")), "month", "left")
 
 
 def run_confirmation_delay(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from kerfline.operators import conf_lines as cl
 from kerfline.operators.allocation import fill_from_supply
-from kerfline.plans import confirmations, programs, templates
+from kerfline.plans import confirmations, followup, programs, templates
 from kerfline.sources import tables
 
 from .conftest import shuffled_bytes
@@ -67,3 +69,26 @@ def test_supply_is_found_without_shuffled_joins(spark, large_tables):
     pairs = fill_from_supply(rows([("A", 1, 3), ("A", 2, 4)]), rows([("A", 1, 5), ("B", 1, 1)]), "part", [F.col("id")], [F.col("id")])
     assert sorted((r.d_id, r.s_id, r.qty) for r in pairs.collect()) == [(1, 1, 3), (2, 1, 2)]
     assert "SortMergeJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_delays_are_ranked_without_moving_them_all(spark, large_tables):
+    # Made up: 10,000 parts sent together, each cut some time before; and a part never sent, cut at an unknown time and in two months.
+    cut_at = F.expr("timestamp_ntz'2026-02-01' - make_dt_interval(0, 0, 0, 100 * id)")
+    part = F.concat(F.lit("1000001A_X"), F.col("id"))
+    cuts = spark.range(10_000).select(F.col("id").alias("arc_id"), part.alias("part_name"), F.lit(2).cast("long").alias("qty"), cut_at.alias("arc_ts"))
+    odd = [(10_001, "1000001A_Y", 3, None), (10_002, "1000001A_Y", 4, dt.datetime(2026, 1, 5)), (10_003, "1000001A_Y", 5, dt.datetime(2026, 3, 5))]
+    cuts = cuts.unionByName(spark.createDataFrame(odd, cuts.schema)).withColumns({"trans_type": F.lit("SN102"), "wo": F.lit(None).cast("string")})
+    line = F.concat(F.regexp_replace(part, "_", "-"), F.lit("\t0010\tD-1\tEA\t2"))
+    sent = spark.range(10_000).select(F.lit("processed").alias("dir"), F.lit("Production_20260201000000.ready").alias("file_name"), F.col("id").cast("int").alias("line_no"), line.alias("line"))
+    found = followup.confirmation_delay(cuts, sent)
+
+    delays = {}
+    for i in range(10_000):
+        at = dt.datetime(2026, 2, 1) - dt.timedelta(seconds=100 * i)
+        delays.setdefault(f"{at:%Y-%m}", []).append(100 * i / 3600)
+    share = lambda month, tenths: pytest.approx(delays[month][-(-len(delays[month]) * tenths // 10) - 1])
+    want = {month: (2 * len(d), 2 * len(d), 0, share(month, 5), share(month, 9)) for month, d in delays.items()}
+    want["2026-01"] = (want["2026-01"][0] + 4, *want["2026-01"][1:])
+    want |= {None: (3, 0, 0, None, None), "2026-03": (5, 0, 0, None, None)}
+    assert {r.month: tuple(r)[1:] for r in found.collect()} == want
+    assert shuffled_bytes(found) < 50_000
