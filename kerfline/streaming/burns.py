@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -56,11 +56,13 @@ def _start(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        touched = [r[0] for r in batch.select(LOAD_DATE).distinct().collect()]
-        if touched:
-            own = batch.distinct().withColumn(BATCH, F.lit(batch_id)).write.partitionBy(LOAD_DATE, BATCH)
-            own.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(rows_folder)
-            dates = [f"{rows_folder}/{LOAD_DATE}={date or '__HIVE_DEFAULT_PARTITION__'}" for date in touched]
+        # The dates are noted as the rows are written, so the arrivals are read once.
+        noted = Observation()
+        own = batch.observe(noted, F.collect_set(F.coalesce(F.col(LOAD_DATE).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))).alias("dates"))
+        own = own.withColumn(BATCH, F.lit(batch_id)).write.partitionBy(LOAD_DATE, BATCH)
+        own.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(rows_folder)
+        if touched := noted.get["dates"]:
+            dates = [f"{rows_folder}/{LOAD_DATE}={date}" for date in touched]
             held = spark.read.schema(f"{_ROWS}, {BATCH} bigint").option("basePath", rows_folder).parquet(*dates)
             write_subtotals(subtotals(held.drop(BATCH).distinct()), batch_id)
 

@@ -77,6 +77,19 @@ def test_burn_totals_survive_a_restart(spark, tmp_path):
     assert spark_rows(burn_streams.burn_totals(spark, table)) == sorted(want.items(), key=repr)
 
 
+def test_burn_totals_read_arrivals_once(spark, tmp_path):
+    landing, table, ckpt = str(tmp_path / "in"), str(tmp_path / "totals"), str(tmp_path / "ckpt")
+    # Made up: an arrival in which nothing counts, then one with a row of unknown load time that comes twice.
+    _land(spark, landing, [(0, [(1, "1000001A_X1", "EXTRAS", 5, "SN102", T(2026, 1, 1), T(2026, 1, 1))])])
+    burn_streams.start_burn_totals(spark, landing, table, ckpt).awaitTermination()
+    row = (2, "1000001A_X1", None, 3, "SN102", T(2026, 1, 1), None)
+    _land(spark, landing, [(1, [row, row, (3, "1000001A_X1", None, 4, "SN102", T(2026, 1, 1), T(2026, 1, 2))])])
+    query = burn_streams.start_burn_totals(spark, landing, table, ckpt)
+    query.awaitTermination()
+    assert spark_rows(burn_streams.burn_totals(spark, table)) == [("1000001A_X1", 7)]
+    assert sum(p.numInputRows for p in query.recentProgress) == 3
+
+
 def test_burns_per_batch_windows(spark, tmp_path):
     landing, table, ckpt = str(tmp_path / "in"), str(tmp_path / "windows"), str(tmp_path / "ckpt")
     _land(spark, landing, list(enumerate(ARRIVALS))[:1])
